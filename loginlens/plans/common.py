@@ -25,3 +25,27 @@ def lower_all(*values: str) -> list[str]:
 
 def d(value) -> dt.date:
     return as_date(value)
+
+
+# -- reference statements ----------------------------------------------------------
+# Each job module keeps a DuckDB statement of what its queries return, over the
+# raw tables as views under their own names.  The tests run both and compare.
+
+
+def sql_field(key: str, payload: str = "payload") -> str:
+    """DuckDB text of payload field ``key``: after the first ``key=`` at the start or after ``&``."""
+    return f"regexp_extract_all({payload}, '(?:^|&){key}=([^&]*)', 1)[1]"
+
+
+def sql_whole_number(text: str) -> str:
+    """DuckDB: ``text`` as BIGINT when it is an optionally signed run of digits, else NULL."""
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+def sql_fold(text: str) -> str:
+    """DuckDB: lower case with trailing blanks removed."""
+    return f"lower(rtrim({text}))"
+
+
+def sql_date(value) -> str:
+    return f"DATE '{as_date(value).isoformat()}'"
