@@ -178,3 +178,76 @@ def push_login_daily(
     wh.replace_days(push_login_sessions(auth, day, day), "push_login_sessions", "evnt_dt", [day])
     wh.set_control_date(PUSH_CONTROL, day)
     return wh.read("push_login_sessions").where(F.col("evnt_dt") == F.lit(day)).select(*SESSION_COLUMNS)
+
+
+# -- reference statements ----------------------------------------------------------
+# DuckDB statements of the same results over the raw tables (default parameters),
+# written from the rules of each step; the tests compare.
+
+
+def _push_sessions_sql(where: str = "TRUE") -> str:
+    from loginlens.plans.common import sql_field, sql_fold
+
+    def step(state: str, transitions: str) -> str:
+        return f"st = '{state}' AND tr IN ({transitions.lower()})"
+
+    flags = {
+        "push_expr": "contains(ex, '5401')",
+        "auto_start": step("begin_tpd", "'process_tpd_autosend'"),
+        "button_start": step("begin_tpd", "'process_tpd_tpdButton'"),
+        "more_option_start": step("begin_tpd", "'process_tpd_moreOptions'"),
+        "sts_start": step("begin_sts_tpd", "'prepare_sts_tpd'"),
+        "sts_fail": step("begin_sts_tpd", "'process_tpd_notification_failed'"),
+        "rcs_start": step("begin_tpd_rcs_call", "'prepare_rcs_response'"),
+        "rcs_success": step("begin_tpd_rcs_call", "'process_rcs_response'"),
+        "rcs_fail": step("begin_tpd_rcs_call", "'process_tpd_notification_failed'"),
+        "notification_render": step("begin_tpd", "'prepare_verification'"),
+        "switch_pwd": f"({step('begin_tpd', repr('process_use_pwd'))}) OR st = 'begin_use_pwd'",
+        "resend": step("begin_tpd", "'process_resend'"),
+        "not_you": step("begin_tpd", "'process_not_you'"),
+        "notification_accepted": step("end_tpd_notification", "'process_tpd_notification_accepted'"),
+        "notification_denied": step("end_tpd_notification", "'process_end_tpd_denied'"),
+        "notification_service_error": step("end_tpd_notification", "'process_end_tpd_service_error'"),
+        "notification_expired": step("end_tpd_notification", "'expired_tpd_no_action'"),
+        "push_success": step("complete_tpd_login", "'tpd_login_success'"),
+        "pwd_success": "st IN ('begin_pwd', 'begin_phone_pwd', 'begin_hybrid_pwd') AND tr IN ('process_pwd',"
+        " 'process_pwd_ot', 'process_phone_pwd', 'process_phone_pwd_ot', 'process_hybrid_pwd', 'process_hybrid_pwd_ot')"
+        f" AND coalesce({sql_fold('int_error_code')}, '#') = '#' AND coalesce({sql_fold('le')}, '#') = '#'",
+    }
+    cols = ", ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END) AS {n}" for n, p in flags.items())
+    fields = ", ".join(
+        f"{sql_field(k)} AS {a}"
+        for k, a in [
+            ("experimentation_experience", "ex"), ("login_error", "le"), ("login_status", "ls"),
+            ("device_type", "dv"), ("is_tpd", "tpd"), ("buyer_id", "buyer"), ("docid", "doc"),
+        ]
+    )
+    return f"""
+SELECT evnt_dt, user_session_guid, {cols}, max(ls) AS login_status, max(dv) AS device_type,
+  max(tpd) AS is_tpd_optin, max(buyer) AS buyer_id, min(doc) AS docid_min, max(doc) AS docid_max
+FROM (SELECT evnt_dt, sessn_id AS user_session_guid, int_error_code, {sql_fold('state_name')} AS st,
+             {sql_fold('transition_name')} AS tr, {fields}
+      FROM auth_events WHERE biz_evnt_key = 37 AND component = 'login_ui' AND {where})
+GROUP BY evnt_dt, user_session_guid
+HAVING max(tpd) = 'Y'
+"""
+
+
+PUSH_LOGIN_SESSIONS_SQL = _push_sessions_sql()
+PUSH_LOGIN_DAILY_SQL = _push_sessions_sql("evnt_dt = DATE '2026-03-26'")
+PUSH_LOGIN_FUNNEL_DAILY_SQL = f"""
+SELECT evnt_dt, device_type, count(*)::BIGINT AS sessions,
+  {", ".join(f"sum({c})::BIGINT AS {c}" for c in [
+      "push_expr", "auto_start", "button_start", "more_option_start", "notification_render",
+      "notification_accepted", "notification_denied", "notification_expired", "switch_pwd", "push_success",
+      "pwd_success"])}
+FROM ({PUSH_LOGIN_SESSIONS_SQL}) GROUP BY evnt_dt, device_type
+"""
+PUSH_APP_EVENTS_SQL = """
+SELECT sessn_start_dt, page_name, page_group AS page_grp_name, sessn_id, cust_id, client_os, page_grp_lnk_name,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)webdocid=([^&]*)', 1)[1], 1, 500), '#') AS webdocid
+FROM app_events
+WHERE evnt_dt = DATE '2026-03-26'
+  AND (contains(lower(page_name), 'app:tpd:') OR contains(lower(page_name), 'app:push:notificationreceipt')
+       OR contains(lower(page_name), 'app:ato::success') OR starts_with(lower(page_name), 'mobile:app:push::tpd'))
+"""
