@@ -228,3 +228,70 @@ def challenge_funnel_incremental(
     if days:
         wh.set_control_date(CHALLENGE_CONTROL, max(days))
     return wh.read("challenge_funnel").where(F.col("evnt_dt") > F.lit(lo)).select(*FUNNEL_COLUMNS)
+
+
+# -- reference statements ----------------------------------------------------------
+# DuckDB statements of the same results over the raw tables (default checkpoint
+# 2026-03-25, so days after 2026-03-18), written from the rules of each step.
+
+
+def _challenge_sql(final: str) -> str:
+    from loginlens.plans.common import sql_field, sql_fold
+
+    fields = ",\n    ".join(
+        f"substring({sql_field(key)}, 1, 100) AS {name}"
+        for name, key in {"gsid": "global_session_id", **CHALLENGE_FIELDS}.items()
+    )
+    flags = {
+        "af_shown": "chl IS NOT NULL",
+        "af_chosen": "chl IS NOT NULL AND chs IS NOT NULL",
+        "af_pass": "chl IS NOT NULL AND chs IS NOT NULL AND flw = 'passed'",
+    }
+    for prefix, name in METHODS:
+        low = name.lower()
+        shown = "(contains(chl, 'sms|') OR ends_with(chl, 'sms'))" if prefix == "sms" else f"contains(chl, '{low}')"
+        ok = "flw = 'passed'" if prefix in FLOW_ONLY_PASS else "(flw = 'passed' OR acs = 'passed')"
+        flags[f"{prefix}_shown"] = shown
+        flags[f"{prefix}_chosen"] = f"{shown} AND chs = '{low}'"
+        flags[f"{prefix}_pass"] = f"{shown} AND chs = '{low}' AND {ok}"
+    flag_cols = ",\n    ".join(f"max(CASE WHEN {p} THEN 1 ELSE 0 END) AS {n}" for n, p in flags.items())
+    cols = ", ".join(EVENT_COLUMNS)
+    return f"""
+WITH src AS (
+  SELECT evnt_dt, evnt_key, evnt_ts_epoch, cust_id, geo_cntry, visitor_id AS user_guid,
+    sessn_id AS user_session_guid, correlation_id AS cal_correlation_id, context_id, component, sub_comp,
+    {fields}
+  FROM auth_events
+  WHERE evnt_dt > DATE '2026-03-18' AND biz_evnt_key = 55 AND {sql_fold('sub_comp')} = 'auth_challenges'
+),
+events AS (SELECT {cols} FROM src WHERE authchpt IS NOT NULL),
+funnel AS (
+  SELECT evnt_dt, gsid, authchpt, authflowcxt, max(channel) AS channel,
+    max(CASE WHEN context_id <> '#' THEN 1 ELSE 0 END) AS xo, max(geo_cntry) AS geo_cntry, max(region) AS region,
+    max(client_os) AS client_os, max(browser_type) AS browser_type,
+    max(CASE WHEN gsid IN (SELECT session_guid FROM session_lists WHERE list_name = 'peeked') THEN 1 ELSE 0 END)
+      AS peeked,
+    {flag_cols},
+    max(cust_id) AS cust_id
+  FROM (SELECT e.*, c.region, {sql_fold('authchlng')} AS chl, {sql_fold('authchsn')} AS chs,
+               {sql_fold('authflow')} AS flw, {sql_fold('active_challenge_status')} AS acs
+        FROM events e LEFT JOIN countries c ON e.geo_cntry = c.cntry_code)
+  GROUP BY evnt_dt, gsid, authchpt, authflowcxt
+),
+methods AS (
+  {" UNION ALL ".join(
+      f"SELECT evnt_dt, coalesce(region, '#') AS region, '{p}' AS method, {p}_shown AS shown,"
+      f" {p}_chosen AS chosen, {p}_pass AS passed FROM funnel" for p, _ in METHODS)}
+)
+{final}
+"""
+
+
+CHALLENGE_EVENTS_SQL = _challenge_sql("SELECT * FROM events")
+CHALLENGE_FUNNEL_SQL = _challenge_sql(f"SELECT {', '.join(FUNNEL_COLUMNS)} FROM funnel")
+CHALLENGE_FUNNEL_INCREMENTAL_SQL = CHALLENGE_FUNNEL_SQL
+CHALLENGE_METHOD_DAILY_SQL = _challenge_sql(
+    "SELECT evnt_dt, region, method, sum(shown)::BIGINT AS shown, sum(chosen)::BIGINT AS chosen,"
+    " sum(passed)::BIGINT AS passed FROM methods GROUP BY 1, 2, 3"
+    " HAVING sum(shown) > 0 OR sum(chosen) > 0 OR sum(passed) > 0"
+)
