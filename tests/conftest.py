@@ -31,6 +31,12 @@ def tables_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The sf0.1 tables, for reports whose thresholds leave the smaller sizes empty."""
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
