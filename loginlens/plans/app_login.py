@@ -166,3 +166,43 @@ def app_login_daily(
     if latest is not None:
         wh.set_control_date(APP_CONTROL, latest)
     return result
+
+
+# -- reference statements ----------------------------------------------------------
+# DuckDB statements of the same results over the raw tables (default checkpoint
+# 2026-03-25), written from the rules of each step; the tests compare.
+
+
+def _app_events_sql() -> str:
+    from loginlens.plans.common import sql_field
+
+    groups = ", ".join(f"'{(APP + g).lower()}'" for g, _ in PAGE_GROUP_METHODS)
+    page = "lower(rtrim(page_group))"
+    method = " ".join(f"WHEN {page} = '{(APP + g).lower()}' THEN '{m}'" for g, m in PAGE_GROUP_METHODS if m)
+    goal = f"lower(rtrim({sql_field('goal')}))"
+    goal_method = " ".join(
+        f"WHEN {goal} IN ({', '.join(repr(x) for x in goals)}) THEN '{m}'" for m, goals in GOAL_METHODS
+    )
+    return f"""
+SELECT DISTINCT sessn_start_dt AS event_date, sessn_id, evnt_key, page_name,
+  evnt_ts_epoch * 1000 + evnt_ts_msecs AS evnt_ts,
+  CASE WHEN contains(lower(client_os), 'ios') THEN 'iOS' WHEN contains(lower(client_os), 'android') THEN 'Android'
+  END AS os,
+  {sql_field('goal')} AS goal, CASE {method} END AS login_method, CASE {goal_method} ELSE '#' END AS login_method_2,
+  page_group, geo_cntry, cust_id, '#' AS region, {sql_field('mapv')} AS app_version
+FROM app_events
+WHERE sessn_start_dt > DATE '2026-03-25' AND {page} IN ({groups})
+"""
+
+
+APP_LOGIN_EVENTS_SQL = _app_events_sql()
+APP_LOGIN_SUMMARY_SQL = f"""
+SELECT {", ".join(SUMMARY_DIMS)},
+  count(DISTINCT sessn_id)::BIGINT AS distinct_starts, count(*)::BIGINT AS starts,
+  count(DISTINCT sessn_id) FILTER (WHERE lower(rtrim(login_success)) = 'y')::BIGINT AS distinct_dones,
+  count(*) FILTER (WHERE lower(rtrim(login_success)) = 'y')::BIGINT AS dones,
+  count(DISTINCT cust_id)::BIGINT AS cust_count
+FROM app_sessions WHERE event_date > DATE '2026-03-25'
+GROUP BY ALL
+"""
+APP_LOGIN_DAILY_SQL = APP_LOGIN_SUMMARY_SQL

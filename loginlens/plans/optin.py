@@ -70,3 +70,25 @@ def optin_source_daily(
     wh.replace_days(optin_source_events(read_table(spark, tables_dir, "auth_events"), run_date), "optin_events", "evnt_dt", days)
     wh.analyze("optin_events", STATS_COLUMNS)
     return wh.read("optin_events").where(F.col("evnt_dt").isin(days)).select(*COLUMNS)
+
+
+# -- reference statement -------------------------------------------------------------
+# DuckDB statement of the same rows over the raw tables (default run date
+# 2026-03-30, so days 2026-03-26..2026-03-28); the tests compare.
+
+OPTIN_SOURCE_DAILY_SQL = """
+SELECT evnt_key, evnt_dt, evnt_ts_epoch, cust_id, geo_cntry, encr_cust_id AS buyer_id, site_chnl AS channel,
+  component,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)device_name=([^&]*)', 1)[1], 1, 100), '#') AS device_type,
+  int_error_code AS failure_msg, context_id, correlation_id AS cal_correlation_id, visitor_id AS user_guid,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)kmli_optin=([^&]*)', 1)[1], 1, 100), '#') AS kmli_optin,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)one_touch_interstitial_optin=([^&]*)', 1)[1], 1, 100), '#')
+    AS one_touch_interstitial_optin,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)optin_source=([^&]*)', 1)[1], 1, 100), '#') AS optin_source,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)onboarding_experience=([^&]*)', 1)[1], 1, 100), '#')
+    AS onboarding_experience,
+  coalesce(substring(regexp_extract_all(payload, '(?:^|&)environment=([^&]*)', 1)[1], 1, 100), '#') AS environment
+FROM auth_events
+WHERE biz_evnt_key = 37 AND component = 'login_ui' AND evnt_dt BETWEEN DATE '2026-03-26' AND DATE '2026-03-28'
+  AND contains(lower(payload), 'optin_source')
+"""
