@@ -108,11 +108,12 @@ def app_login_summary(app_sessions: DataFrame, checkpoint: dt.date) -> DataFrame
     )
 
 
-def approx_login_customers(app_sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_login_customers(app_sessions: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct customers with a successful app login per day and OS.
 
     HyperLogLog++ sketches are merged map-side, so the estimate costs a fixed
-    amount of memory per group however many customers there are.
+    amount of memory per group however many customers there are; ``rsd =
+    0.005`` keeps small groups within a few percent.
     """
     return (
         app_sessions.where(is_text("login_success", "y"))

@@ -96,8 +96,14 @@ def payload_fields(auth_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sessions(auth_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct sessions and exact rows per event day and family."""
+def approx_distinct_sessions(auth_events: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Approximate distinct sessions and exact rows per event day and family.
+
+    The HyperLogLog++ sketch is merged map-side, so each task ships a fixed-size
+    sketch per group instead of its distinct session ids.  ``rsd = 0.005``
+    (2^16 registers) keeps small groups, where register collisions dominate,
+    within a few percent; smaller values make the generated code too large.
+    """
     return auth_events.groupBy("evnt_dt", "biz_evnt_key").agg(
         F.approx_count_distinct("sessn_id", rsd).cast("double").alias("sessions_approx"),
         F.count(F.lit(1)).cast("bigint").alias("rows_exact"),
@@ -126,3 +132,59 @@ def column_profile_query(spark: SparkSession, tables_dir: str, store_statistics:
         Warehouse(spark, tables_dir).analyze("auth_events.parquet", PROFILE_COLUMNS, name="auth_events_profiled")
     return column_profile(read_table(spark, tables_dir, "auth_events"), PROFILE_COLUMNS)
 
+
+
+# -- reference statements ----------------------------------------------------------
+# DuckDB statements of the same results over the raw tables; the tests compare.
+
+LATE_EVENT_DAYS_SQL = """
+SELECT evnt_dt, biz_evnt_key, count(*)::BIGINT AS total_rows,
+  count(*) FILTER (WHERE ingest_ts >= CAST(evnt_dt + INTERVAL 2 DAY AS TIMESTAMP))::BIGINT AS late_rows,
+  count(DISTINCT sessn_id) FILTER (WHERE ingest_ts >= CAST(evnt_dt + INTERVAL 2 DAY AS TIMESTAMP))::BIGINT
+    AS late_sessions,
+  max(ingest_ts) AS last_ingest_ts
+FROM auth_events GROUP BY evnt_dt, biz_evnt_key
+"""
+
+
+def _violations_sql() -> str:
+    parts = []
+    for name, keys in KEYED_TABLES:
+        if len(keys) == 1:
+            k = keys[0]
+            parts.append(
+                f"SELECT '{name}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*)::BIGINT AS row_count"
+                f" FROM {name} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1"
+            )
+        else:
+            text = " || '|' || ".join(
+                f"coalesce(strftime({k}, '%Y-%m-%d'), '')" if k.endswith("_dt") else f"coalesce(CAST({k} AS VARCHAR), '')"
+                for k in keys
+            )
+            parts.append(
+                f"SELECT '{name}' AS table_name, {text} AS key_value, count(*)::BIGINT AS row_count"
+                f" FROM {name} GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+UNIQUE_KEY_VIOLATIONS_SQL = _violations_sql()
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS row_count, (count(*) - count({c}))::BIGINT AS null_count,"
+    f" count(DISTINCT {c})::BIGINT AS distinct_count,"
+    + (
+        f" strftime(min({c}), '%Y-%m-%d') AS min_value, strftime(max({c}), '%Y-%m-%d') AS max_value"
+        if c == "evnt_dt"
+        else f" CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value"
+    )
+    + " FROM auth_events"
+    for c in PROFILE_COLUMNS
+)
+
+PAYLOAD_FIELDS_SQL = (
+    "SELECT evnt_key, evnt_dt, biz_evnt_key, CASE WHEN regexp_full_match(et, '[+-]?[0-9]+')"
+    " THEN TRY_CAST(et AS BIGINT) END AS event_time, "
+    + ", ".join(f"regexp_extract_all(payload, '(?:^|&){k}=([^&]*)', 1)[1] AS {k}" for k in PAYLOAD_TEXT_FIELDS)
+    + " FROM (SELECT *, regexp_extract_all(payload, '(?:^|&)event_time=([^&]*)', 1)[1] AS et FROM auth_events)"
+)
