@@ -235,7 +235,7 @@ def challenge_funnel_incremental(
 # 2026-03-25, so days after 2026-03-18), written from the rules of each step.
 
 
-def _challenge_sql(final: str) -> str:
+def _challenge_sql(final: str, after_day: str | None = "2026-03-18") -> str:
     from loginlens.plans.common import sql_field, sql_fold
 
     fields = ",\n    ".join(
@@ -262,7 +262,8 @@ WITH src AS (
     sessn_id AS user_session_guid, correlation_id AS cal_correlation_id, context_id, component, sub_comp,
     {fields}
   FROM auth_events
-  WHERE evnt_dt > DATE '2026-03-18' AND biz_evnt_key = 55 AND {sql_fold('sub_comp')} = 'auth_challenges'
+  WHERE {f"evnt_dt > DATE '{after_day}'" if after_day else "TRUE"} AND biz_evnt_key = 55
+    AND {sql_fold('sub_comp')} = 'auth_challenges'
 ),
 events AS (SELECT {cols} FROM src WHERE authchpt IS NOT NULL),
 funnel AS (

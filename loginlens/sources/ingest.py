@@ -61,3 +61,12 @@ def auth_events_ingest(spark: SparkSession, tables_dir: str, warehouse: Warehous
 
     wh = as_warehouse(spark, warehouse, "ingest")
     return ingest_auth_events(spark, table_path(tables_dir, "auth_events"), wh)
+
+
+# DuckDB statement of the loaded table for one load of the raw file: one row per
+# distinct evnt_key among well-formed rows (the tests compare).
+AUTH_EVENTS_INGEST_SQL = """
+SELECT DISTINCT * FROM auth_events
+WHERE evnt_ts_msecs BETWEEN 0 AND 999 AND biz_evnt_key IN (37, 55, 140)
+  AND evnt_dt = CAST(to_timestamp(evnt_ts_epoch) AT TIME ZONE 'UTC' AS DATE)
+"""

@@ -62,16 +62,13 @@ def login_events_stream(
     _run(writer, available_now)
 
 
-def _stored_before(spark: SparkSession, output_dir: str, batch_id: int) -> DataFrame | None:
+def _stored_before(spark: SparkSession, output_dir: str, batch_id: int, days: list) -> DataFrame | None:
+    """Rows stored by earlier micro-batches, read only for the given event days."""
     try:
         stored = spark.read.parquet(output_dir)
     except Exception:
         return None
-    return stored.where(F.col("batch_id") != F.lit(batch_id)).drop("batch_id")
-
-
-def _write_batch(batch: DataFrame, output_dir: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+    return stored.where((F.col("batch_id") != F.lit(batch_id)) & F.col("evnt_dt").isin(days)).drop("batch_id")
 
 
 def _dedup_sink(
@@ -81,14 +78,20 @@ def _dedup_sink(
 
     The transformation runs on each micro-batch as a static frame, so no
     streaming state is kept; the stored output is the memory of what was seen.
+    Output lives under ``batch_id=N/evnt_dt=D``: a replayed batch overwrites
+    its own folder, and a copy of an event carries the event's own day, so the
+    check against earlier batches reads only the days present in the batch.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).dropDuplicates(keys)
-        stored = _stored_before(batch.sparkSession, output_dir, batch_id)
-        if stored is not None:
-            rows = rows.join(stored.select(*keys), keys, "left_anti")
-        _write_batch(rows, output_dir, batch_id)
+        rows = transform(batch).dropDuplicates(keys).persist()
+        try:
+            days = [r[0] for r in rows.select("evnt_dt").distinct().collect()]
+            stored = _stored_before(batch.sparkSession, output_dir, batch_id, days) if days else None
+            new = rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti")
+            new.write.mode("overwrite").partitionBy("evnt_dt").parquet(f"{output_dir}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
 
     return sink
 
