@@ -186,10 +186,10 @@ def login_stitch_transitive_query(spark: SparkSession, tables_dir: str, run_date
 def load_report_days(pipe: WebLogin, wh: Warehouse, days: list[dt.date]) -> None:
     """Build the funnel for ``days`` and replace those days in the three report tables.
 
-    The event slice and the session table are persisted because four steps
-    read the slice and three the sessions; both are released at the end.
+    The event slice is written once to the checkpoint folder (``WebLogin.slice``)
+    and the session table is persisted, since three steps read it; the session
+    table is released at the end.
     """
-    pipe.events = pipe.events.persist(StorageLevel.MEMORY_AND_DISK)
     sessions = pipe.sessions.persist(StorageLevel.MEMORY_AND_DISK)
     pipe.sessions = sessions
     try:
@@ -201,7 +201,6 @@ def load_report_days(pipe: WebLogin, wh: Warehouse, days: list[dt.date]) -> None
         wh.replace_days(dashboard(history), DASHBOARD_TABLE, "evnt_dt", days)
     finally:
         sessions.unpersist()
-        pipe.events.unpersist()
 
 
 def _stored_days(wh: Warehouse, table: str, days: list[dt.date]) -> DataFrame:
