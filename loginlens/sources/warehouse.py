@@ -4,7 +4,8 @@ A warehouse is a folder of path-based Parquet tables.  Report and event
 tables are partitioned by day, and a load replaces whole days:
 
 1. every day of the load window that is already stored is emptied by writing
-   an empty frame over its partition folder (a static overwrite);
+   an empty frame over its partition folder (a static overwrite); days never
+   stored need no clearing;
 2. the new rows are written with dynamic partition overwrite, which stages
    each day's files and swaps the whole partition in at job commit.
 
@@ -95,12 +96,12 @@ class Warehouse:
         ``days`` lists the days of the load window; ``since`` adds every stored
         day from that date on.  ``df`` must only hold rows of those days.
         """
-        window = set(days)
-        if since is not None:
-            window |= set(self.stored_days(table, day_col, since))
+        stored = set(self.stored_days(table, day_col))
+        window = set(days) | ({x for x in stored if x >= since} if since is not None else set())
         data_cols = [c for c in df.columns if c != day_col]
         empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
-        for day in sorted(window):
+        # Only days already stored can hold rows of an earlier load.
+        for day in sorted(window & stored):
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{day_col}={_iso(day)}")
         (
             df.write.mode("overwrite")
