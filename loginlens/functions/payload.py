@@ -8,15 +8,16 @@ the payload or right after ``&``, up to the next ``&`` or the end:
 * ``k=`` gives the empty string, an absent key or a NULL payload gives NULL;
 * values are not decoded and may contain ``=``.
 
-``str_to_map`` cannot be used: it fails on repeated keys.  ``regexp_extract``
-cannot tell an absent key from an empty value.  ``regexp_extract_all`` with an
-anchored pattern, followed by ``get(..., 0)``, gives exactly the rules above
-and runs on the JVM, so no Python UDF is involved.
+``str_to_map`` cannot be used: it fails on repeated keys.  Instead the
+payload is prefixed with ``&`` so every key follows the separator, ``locate``
+finds the first ``&k=``, and ``substring_index`` cuts the value at the next
+``&``.  These are plain string functions inside whole-stage code generation;
+on real payloads they run several times faster than an anchored regular
+expression per field, with the same results.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +25,12 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.text import bounded, fill_missing
 
+# Longer than any string value, so a substring from a position runs to the end.
+_LONGEST = 2**31 - 1
 # An optionally signed run of digits; anything else is not a whole number.
 _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
-def field_pattern(key: str, pair_sep: str = "&", kv_sep: str = "=") -> str:
-    """Regular expression whose group 1 is the value of ``key``."""
-    ps, kv = re.escape(pair_sep), re.escape(kv_sep)
-    return f"(?:^|{ps}){re.escape(key)}{kv}([^{ps}]*)"
-
-
 def payload_field(
     payload: Column | str,
     key: str,
@@ -44,7 +41,10 @@ def payload_field(
 ) -> Column:
     """Value of ``key`` in ``payload``; optionally cut to ``width`` and defaulted."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    value = F.get(F.regexp_extract_all(p, F.lit(field_pattern(key, pair_sep, kv_sep)), 1), 0)
+    text = F.concat(F.lit(pair_sep), p)
+    tag = f"{pair_sep}{key}{kv_sep}"
+    pos = F.locate(tag, text)
+    value = F.when(pos > 0, F.substring_index(F.substring(text, pos + len(tag), _LONGEST), pair_sep, 1))
     if width is not None:
         value = bounded(value, width)
     if default is not None:

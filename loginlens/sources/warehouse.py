@@ -96,12 +96,15 @@ class Warehouse:
         ``days`` lists the days of the load window; ``since`` adds every stored
         day from that date on.  ``df`` must only hold rows of those days.
         """
-        stored = set(self.stored_days(table, day_col))
+        exists = self.read(table) is not None
+        stored = set(self.stored_days(table, day_col)) if exists else set()
         window = set(days) | ({x for x in stored if x >= since} if since is not None else set())
         data_cols = [c for c in df.columns if c != day_col]
         empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
-        # Only days already stored can hold rows of an earlier load.
-        for day in sorted(window & stored):
+        # Only days already stored can hold rows of an earlier load.  A new table
+        # gets one empty day, so it can be read even when the load brings no rows.
+        clear = window & stored if exists else set(sorted(window)[:1])
+        for day in sorted(clear):
             empty.write.mode("overwrite").parquet(f"{self.path(table)}/{day_col}={_iso(day)}")
         (
             df.write.mode("overwrite")
