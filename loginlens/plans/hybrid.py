@@ -99,20 +99,27 @@ def token_day_status(auth_events: DataFrame, first_day: dt.date, last_day: dt.da
     )
 
 
-def signup_tokens(token_logins: DataFrame, signup_feed: str = SIGNUP_FEED) -> DataFrame:
-    """Tokens whose last feed marks a sign-up, once each."""
+def signup_tokens(token_logins: DataFrame, day: dt.date, signup_feed: str = SIGNUP_FEED) -> DataFrame:
+    """Tokens created on ``day`` whose last feed marks a sign-up, once each."""
     return (
-        token_logins.where(F.col("last_feed_name_evnt") == signup_feed)
+        token_logins.where((F.col("ec_cre_dt") == F.lit(day)) & (F.col("last_feed_name_evnt") == signup_feed))
         .select(F.col("ec_token_id").alias("context_id"))
         .distinct()
     )
 
 
-def customer_tokens(auth_events: DataFrame) -> DataFrame:
-    """Checkout tokens with a known customer (any event family), once each."""
+def customer_tokens(auth_events: DataFrame, day: dt.date) -> DataFrame:
+    """Checkout tokens with a known customer on ``day`` (any event family), once each.
+
+    Only that day's partition is read: a token's checkout happens on its
+    creation day, and a daily report must not scan the whole log.
+    """
     return (
         auth_events.where(
-            is_checkout_token(F.col("context_id")) & F.col("cust_id").isNotNull() & (F.col("cust_id") != "#")
+            (F.col("evnt_dt") == F.lit(day))
+            & is_checkout_token(F.col("context_id"))
+            & F.col("cust_id").isNotNull()
+            & (F.col("cust_id") != "#")
         )
         .select("context_id")
         .distinct()
@@ -170,7 +177,7 @@ def hybrid_report(
         starts,
         token_page_flags(auth, day, day),
         token_day_status(auth, day, day),
-        signup_tokens(read_table(spark, tables_dir, "token_logins")),
-        customer_tokens(auth),
+        signup_tokens(read_table(spark, tables_dir, "token_logins"), day),
+        customer_tokens(auth, day),
         d(report_date),
     ).select(*REPORT_COLUMNS)
