@@ -6,8 +6,9 @@ that checkpoint neither loses nor repeats:
 
 * ``login_events_stream`` appends through the file sink, whose commit log
   makes each micro-batch land exactly once;
-* the de-duplicating and upserting streams use ``foreachBatch`` and make each
-  batch idempotent: a batch's output goes to its own ``batch_id=`` partition
-  and is overwritten if the batch is replayed, and rows already stored by
-  earlier batches are removed by an anti join.
+* the de-duplicating streams use ``foreachBatch`` and make each batch
+  idempotent: a batch's output goes to its own ``evnt_dt=…/batch_id=…``
+  folders and is overwritten if the batch is replayed, and rows already stored
+  by earlier batches of the same days are removed by an anti join;
+* the token status stream upserts the hash buckets a batch touches.
 """

@@ -62,13 +62,25 @@ def login_events_stream(
     _run(writer, available_now)
 
 
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths that exist, checked through the Hadoop file system of each path."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        if path.getFileSystem(conf).exists(path):
+            out.append(p)
+    return out
+
+
 def _stored_before(spark: SparkSession, output_dir: str, batch_id: int, days: list) -> DataFrame | None:
-    """Rows stored by earlier micro-batches, read only for the given event days."""
-    try:
-        stored = spark.read.parquet(output_dir)
-    except Exception:
+    """Rows stored by earlier micro-batches, read only from the folders of the given event days."""
+    paths = _existing(spark, [f"{output_dir}/evnt_dt={d.isoformat()}" for d in days])
+    if not paths:
         return None
-    return stored.where((F.col("batch_id") != F.lit(batch_id)) & F.col("evnt_dt").isin(days)).drop("batch_id")
+    stored = spark.read.option("basePath", output_dir).parquet(*paths)
+    return stored.where(F.col("batch_id") != F.lit(batch_id)).drop("batch_id")
 
 
 def _dedup_sink(
@@ -78,18 +90,25 @@ def _dedup_sink(
 
     The transformation runs on each micro-batch as a static frame, so no
     streaming state is kept; the stored output is the memory of what was seen.
-    Output lives under ``batch_id=N/evnt_dt=D``: a replayed batch overwrites
-    its own folder, and a copy of an event carries the event's own day, so the
-    check against earlier batches reads only the days present in the batch.
+    Output lives under ``evnt_dt=D/batch_id=N``: a replayed batch overwrites
+    only its own folders (dynamic partition overwrite), and since a copy of an
+    event carries the event's own day, the check against earlier batches lists
+    and reads only the folders of the days present in the batch.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch).dropDuplicates(keys).persist()
         try:
-            days = [r[0] for r in rows.select("evnt_dt").distinct().collect()]
+            days = [r[0] for r in rows.select("evnt_dt").distinct().collect() if r[0] is not None]
             stored = _stored_before(batch.sparkSession, output_dir, batch_id, days) if days else None
             new = rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti")
-            new.write.mode("overwrite").partitionBy("evnt_dt").parquet(f"{output_dir}/batch_id={batch_id}")
+            (
+                new.withColumn("batch_id", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("evnt_dt", "batch_id")
+                .parquet(output_dir)
+            )
         finally:
             rows.unpersist()
 
