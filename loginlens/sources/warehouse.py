@@ -164,7 +164,9 @@ class Warehouse:
         The statistics feed the cost-based optimizer when later queries read the
         table through the catalog.  Returns the catalog name.
         """
-        cat_name = name or "lw_" + table.replace("/", "_")
+        # One catalog name per warehouse folder, so two warehouses never share an entry.
+        suffix = uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:10]
+        cat_name = name or f"lw_{table.replace('/', '_').replace('.', '_')}_{suffix}"
         self.spark.sql(f"DROP TABLE IF EXISTS {cat_name}")
         self.spark.catalog.createTable(cat_name, path=self.path(table), source="parquet")
         cols = list(columns)
