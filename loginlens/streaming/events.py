@@ -12,6 +12,7 @@ from loginlens.plans.challenges import challenge_events
 from loginlens.plans.checkout import STATUS_COLUMNS, status_events
 from loginlens.plans.web_login import EVENT_COLUMNS, login_events, token_sessions
 from loginlens.operators.ranking import first_per_key
+from loginlens.operators.reuse import checkpoint_dir
 from loginlens.sources.tables import AUTH_EVENTS_SCHEMA
 
 TOKEN_STATUS_BUCKETS = 64
@@ -153,6 +154,9 @@ def _token_status_sink(output_dir: str, buckets: int) -> Callable[[DataFrame, in
             merged = first_per_key(new.unionByName(stored.select(*new.columns)), ["context_id"], order)
         except Exception:
             merged = new
+        # The merge reads the buckets it overwrites, so it is written out first.
+        if checkpoint_dir(merged) is None:
+            raise ValueError("the token status stream needs spark.checkpoint.dir set to a shared folder")
         merged = merged.checkpoint()
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
             output_dir
