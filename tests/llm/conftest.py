@@ -9,7 +9,8 @@ LONG = "Ein sehr langer Satz, he said: 12345 times. " * 3000
 # Made-up texts: empty, blank, very long, repeated, without white space, outside the Latin script, control characters.
 ODD_TEXTS = [
     None, "", "   ", "\n\n", LONG, LONG, "a" * 20000, "it's they'RE  two  spaces \n tab\there", "naïve Ǆ ﬁ café",
-    "ΟΔΟΣ ΣΑΣ", "汉字 テスト ẛ̣", "x\x1cy\x1fz", " nb sp\u0085ace", "🙂🙂 emoji 👩‍👩‍👧", "<|endoftext|> </w>",
+    "ΟΔΟΣ ΣΑΣ", "汉字 テスト ẛ̣", "x\x1cy\x1fz", " nb sp\u0085ace", "🙂🙂 emoji 👩‍👩‍👧",
+    "<|endoftext|> </w>",
 ]
 
 
