@@ -95,7 +95,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     digests = written(docs.select(docs["doc_id"].cast("long"), text_digest(docs["text"]).alias("digest")))
     tested = digests.withColumn("again", may_repeat(repeat_filter(digests))("digest"))
     suspects = tested.where("again").drop("again")
-    groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Written first, so that the join below is free to split a digest that many rows share.
+    groups = written(suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     single = tested.where("NOT again").select("digest", "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).alias("n"))
     return (
         suspects.join(groups, "digest")
