@@ -251,7 +251,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     )
     banded = signed.select("key", F.explode(bands).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.min("key").alias("first")).where("size > 1")
-    members = written(banded.join(shared, "bucket"))
+    # Written first here and below, so that Spark is free to split the joins of a hot bucket or group.
+    members = written(banded.join(written(shared), "bucket"))
     texts = keyed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text"))
     texts = written(texts)
 
@@ -264,7 +265,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         rooted = members.drop("root").join(groups.toDF("key", "root"), "key", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "key"))
         mixed = rooted.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-        members = written(rooted.join(mixed, "bucket", "left_semi"))
+        members = written(rooted.join(written(mixed), "bucket", "left_semi"))
         largest = members.agg(F.max("size")).first()[0]
         if largest is None:
             return groups
@@ -296,7 +297,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     rows = docs.select(docs["doc_id"].cast("long"), text_key(docs["text"]).alias("node"))
     rooted = written(rows.join(similar_groups(docs), "node", "left").withColumn("root", F.coalesce("root", "node")))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
-    return rooted.join(groups, "root").select(
+    return rooted.join(written(groups), "root").select(
         "doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept")
     )
 
