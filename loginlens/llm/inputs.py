@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,16 @@ def vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Bro
 
 
 def written(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return the written rows.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return a frame that reads it.
 
-    Later steps then read the same rows again, also after executors were lost.
-    The folder comes from ``spark.checkpoint.dir``; a session without one must
-    name it before it calls an operator that runs in several passes.
+    Later steps then read the same rows again, also after executors were lost,
+    and their plans start anew at the table.  The folder comes from
+    ``spark.checkpoint.dir``; a session without one must name it before it
+    calls an operator that runs in several passes.
     """
-    if checkpoint_dir(df) is None:
+    folder = checkpoint_dir(df)
+    if folder is None:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return df.checkpoint()
+    path = f"{folder}/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

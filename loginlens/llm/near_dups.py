@@ -197,7 +197,7 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if text_a != anchor:
                 anchor, known = text_a, _multiset(text_a)
             keep.append(overlap(known, _multiset(text_b)) >= SIMILARITY)
-        yield batch.loc[keep, ["a", "b"]]
+        yield batch.loc[keep, ["root_a", "root_b"]]
 
 
 def text_key(text: Column) -> Column:
@@ -206,9 +206,10 @@ def text_key(text: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of text keys that are similar."""
+    """Links between the groups of those text pairs ``a``, ``b`` that are similar."""
     with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return written(with_texts.sortWithinPartitions("a").mapInPandas(_similar, "a binary, b binary"))
+    similar = with_texts.sortWithinPartitions("a").mapInPandas(_similar, "root_a binary, root_b binary")
+    return written(similar.toDF("a", "b").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -221,11 +222,9 @@ def connected(links: DataFrame) -> DataFrame:
     """
     roots = None
     links = links.where("a != b")
-    while True:
+    while roots is None or not links.isEmpty():
         both = links.union(links.select("b", "a"))
         step = written(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("b")))
-        if step.isEmpty():
-            return (step if roots is None else roots).toDF("node", "root")
         for _ in range(2):
             step = _followed(step, step)
         step = written(step)
@@ -233,6 +232,7 @@ def connected(links: DataFrame) -> DataFrame:
         ends = step.toDF("a", "to_a"), step.toDF("b", "to_b")
         links = links.join(ends[0], "a").join(ends[1], "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
         links = written(links.where("a != b").distinct())
+    return roots.toDF("node", "root")
 
 
 def _followed(pointers: DataFrame, step: DataFrame) -> DataFrame:
@@ -256,9 +256,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = keyed.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text"))
     texts = written(texts)
 
-    pairs = members.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
-    links = _verified(pairs, texts)
-    groups = connected(links)
+    pairs = members.where("key != first").selectExpr("first AS a", "key AS b", "first AS root_a", "key AS root_b")
+    groups = connected(_verified(pairs.distinct(), texts))
     members = written(members.drop("first").join(signed, "key"))
     share = MORE_ANCHORS
     while True:
@@ -270,10 +269,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         if largest is None:
             return groups
         chance = F.pmod(F.xxhash64("key", "bucket"), F.lit(1 << 20)) / float(1 << 20)
-        anchors = members.where(chance * F.col("size") < share)
-        pairs = _pairs(anchors, members)
-        links = written(links.union(_verified(pairs, texts)))
-        groups = connected(links)
+        joined = connected(_verified(_pairs(members.where(chance * F.col("size") < share), members), texts))
+        if not joined.isEmpty():
+            moved = _followed(groups.toDF("a", "b"), joined.toDF("a", "b")).toDF("node", "root")
+            groups = written(moved.union(joined.join(groups, "node", "left_anti")))
         if share >= largest:
             return groups
         share *= MORE_ANCHORS
@@ -284,7 +283,9 @@ def _pairs(anchors: DataFrame, members: DataFrame) -> DataFrame:
     equal = F.filter(F.zip_with("x.signature", "y.signature", lambda x, y: x == y), lambda same: same)
     matched = [F.expr("x.bucket = y.bucket"), F.expr("x.root != y.root"), F.size(equal) >= LEAST_EQUAL_PLACES]
     joined = anchors.alias("x").join(members.alias("y"), matched)
-    return joined.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    ends = [F.struct(F.col(f"{side}.key"), F.col(f"{side}.root")) for side in "xy"]
+    ordered = joined.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return ordered.selectExpr("low.key AS a", "high.key AS b", "low.root AS root_a", "high.root AS root_b").distinct()
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
