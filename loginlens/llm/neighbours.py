@@ -118,7 +118,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
 
     def blocks(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         """Rows dealt over their own blocks and copied to each block of the other side."""
-        dealt = rows.withColumns({"size": F.size("embedding"), own: F.pmod(F.xxhash64("vec_id"), F.lit(n_own))})
+        # Both sides name their blocks by numbers of one type, or equal blocks would hash apart.
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int")
+        dealt = rows.withColumns({"size": F.size("embedding"), own: block})
         copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         return copied.groupBy("size", "vector_block", "query_block")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from loginlens.llm import neighbours
 
@@ -34,11 +35,19 @@ def test_recall_and_scores(spark, tables_dir):
     assert hits >= 0.9 * 20 * len(want)
 
 
-def test_odd_vectors(spark, monkeypatch):
+@pytest.fixture
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_odd_vectors(spark, monkeypatch, many_partitions):
     # Made-up vectors: many copies, and some that take no part.
     nan, inf = float("nan"), float("inf")
     rows = [(i, [0.1, 0.2, 0.3], 0) for i in range(50)] + [(100, [1e300, 0.0, 0.0], 0)]
-    rows += [(200, None, 0), (201, [0.0] * 3, 0), (202, [nan, 1.0, 1.0], 0), (203, [1.0, None, 1.0], 0), (204, [inf] * 3, 0)]
+    rows += [(200, None, 0), (201, [0.0] * 3, 0), (202, [nan, 1.0, 1.0], 0), (203, [1.0, None, 1.0], 0)]
+    rows += [(204, [inf] * 3, 0)]
     rows += [(300, [1.0, 2.0], 0), (301, [], 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, axes int")
     for size in (1 << 14, 7):
