@@ -104,24 +104,24 @@ def train(labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> Mode
     the model knows no language and answers ``und``.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("size") < texts_per_language * (1 << 20)
+    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return Model([], np.empty(0), np.empty((0, BUCKETS + 1)))
+    size = F.create_map(*[F.lit(value) for pair in sizes.items() for value in pair])[F.col("lang")]
     counted = (
-        labelled.join(sizes, "lang")
-        .where(share)
+        labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * size < texts_per_language * (1 << 20))
         .select("lang", "text")
         .mapInPandas(_trigram_counts, "lang string, bucket int, n long")
         .groupBy("lang", "bucket")
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    shares = {r.lang: r.size for r in sizes.toPandas().itertuples(index=False)}
     languages = sorted(counted["lang"].unique())
     counts = np.ones((len(languages), BUCKETS))
     np.add.at(counts, (np.searchsorted(languages, counted["lang"]), counted["bucket"].to_numpy(int)), counted["n"])
     weights = np.zeros((len(languages), BUCKETS + 1))
     weights[:, :BUCKETS] = np.log(counts / counts.sum(axis=1, keepdims=True))
-    priors = np.array([shares[lang] for lang in languages], float)
+    priors = np.array([sizes[lang] for lang in languages], float)
     return Model(languages, np.log(priors / priors.sum()), weights)
 
 
