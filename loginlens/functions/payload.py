@@ -28,7 +28,7 @@ from loginlens.functions.text import bounded, fill_missing
 # Longer than any string value, so a substring from a position runs to the end.
 _LONGEST = 2**31 - 1
 # An optionally signed run of digits; anything else is not a whole number.
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def payload_field(

@@ -7,33 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows and about this many bytes are broadcast; larger ones are shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def _estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` (from file sizes and column widths), if available."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    except Exception:
-        return None
-
-
-def broadcast_if_small(
-    dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it is small.
-
-    Two checks: the optimizer's size estimate (no job; long text columns count
-    here) and an exact row count (one cheap job over the dimension).  Above
-    either bound the frame is returned unchanged and Spark plans a shuffle join.
-    """
-    size = _estimated_bytes(dim)
-    if size is not None and size > max_bytes:
-        return dim
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
 
 def not_in(df: DataFrame, col: str, keys: DataFrame, key_col: str) -> DataFrame:
     """Rows whose ``col`` is ``NOT IN (SELECT key_col FROM keys)``, NULL-aware.

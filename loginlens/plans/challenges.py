@@ -11,7 +11,6 @@ from loginlens.functions.payload import payload_field
 from loginlens.functions.text import is_text, norm
 from loginlens.functions.times import day_offset
 from loginlens.operators.flags import step_flags
-from loginlens.operators.joins import broadcast_if_small
 from loginlens.plans.common import DEFAULT_CHECKPOINT, FAMILY_CHALLENGES, d
 from loginlens.plans.web_login_jobs import as_warehouse
 from loginlens.sources.tables import read_table
@@ -130,7 +129,7 @@ def challenge_funnel(events: DataFrame, countries: DataFrame, session_lists: Dat
     with no global session id are then a handful of rows, not a hot join key.
     All conditions of a flag must hold on one event.
     """
-    dim = broadcast_if_small(countries.select(F.col("cntry_code"), F.col("region").alias("_region")))
+    dim = countries.select(F.col("cntry_code"), F.col("region").alias("_region"))
     ev = events.join(dim, events["geo_cntry"] == dim["cntry_code"], "left")
     agg = ev.groupBy(*GROUP).agg(
         F.max("channel").alias("channel"),

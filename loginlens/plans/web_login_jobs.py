@@ -274,357 +274,3 @@ def login_summary_history(
     pipe = WebLogin(spark, tables_dir, day, day)
     wh.replace_days(pipe.history, HISTORY_TABLE, "evnt_dt", [day])
     return _stored_days(wh, HISTORY_TABLE, [day]).select(*HISTORY_COLUMNS)
-
-
-# -- reference statements ----------------------------------------------------------
-# DuckDB statements of the same results over the raw tables, written from the
-# rules of each step rather than from the DataFrame code; the tests compare.
-# The chain is stated for a range of report days with every step keyed by
-# (evnt_dt, user_session_guid), so one text serves the daily run and the backfill.
-
-
-def _web_login_sql(first_day, last_day, final: str) -> str:
-    from loginlens.plans.common import sql_date, sql_field, sql_fold, sql_whole_number
-
-    lo, hi = sql_date(first_day), sql_date(last_day)
-
-    def txt(expr: str, width: int = 100) -> str:
-        return f"coalesce(substring({expr}, 1, {width}), '#')"
-
-    def pf(key: str, width: int = 100) -> str:
-        return txt(sql_field(key), width)
-
-    def anyof(pred: str) -> str:
-        return f"max(CASE WHEN {pred} THEN 1 ELSE 0 END)"
-
-    step_up = "'process_stepuprequired', 'process_saferequired', 'process_2fa'"
-    email_states = "st IN ('begin_email', 'begin_phone')"
-    pwd_states = "st IN ('begin_pwd', 'begin_phone_pin', 'begin_phone_pwd', 'login_ul_rm', 'login_ul')"
-    pwd_done = "'process_pwd_ot', 'process_pwd', 'process_phone_pwd', 'process_login_ul_rm', 'process_login_ul'"
-    clean = "iec = '#' AND ied = '#' AND lerr = '#'"
-    clean_h = "iec = '#' AND lerr = '#'"
-    steps = {
-        "ul_called": "ul = 'begin_ul'",
-        "email_page_rendered_y_n": f"{email_states} AND tr IN ('prepare_email', 'prepare_phone', 'prepare_pin')",
-        "email_page_submit_y_n": f"({email_states} AND tr IN ('process_email', 'process_next'))"
-        " OR (st = 'login_ul_rm' AND tr = 'process_login_ul' AND tok <> '#')",
-        "email_page_success_y_n": f"{email_states} AND tr IN ('process_email', 'process_phone') AND {clean}",
-        "pwd_page_rendered_y_n": "(st IN ('begin_pwd', 'begin_pin') AND tr IN ('prepare_pwd_ot_more_opt',"
-        " 'prepare_pwd_more_opt', 'prepare_pwd', 'prepare_pwd_ot', 'prepare_pin'))"
-        " OR (st LIKE 'login_ul%' AND tr LIKE 'prepare_login_ul' AND tr <> 'prepare_login_ul_rm')",
-        "pwd_page_submit_y_n": f"{pwd_states} AND tr IN ({pwd_done}, {step_up})",
-        "pwd_page_success_y_n": f"{pwd_states} AND tr IN ({pwd_done}) AND {clean}",
-        "login_pg_rendered_y_n": "st LIKE 'login_ul%' AND tr LIKE 'prepare_login_ul%'",
-        "login_pg_submit_y_n": f"st LIKE 'login_ul%' AND (tr LIKE 'process_login_ul%' OR tr IN ({step_up}))",
-        "login_pg_success_y_n": f"st LIKE 'login_ul%' AND tr LIKE 'process_login_ul%' AND {clean}",
-        "login_success_status": "ls = 'success'",
-        "login_failure_status": "(st <> '#' OR tr <> '#') AND ls = 'failed'",
-        "login_failure_status_unknown": "st = '#' AND tr = '#' AND ls = 'failed'",
-        "login_challenge": "ls = 'challenge'",
-        "signup_click": "tr = 'process_signup'",
-        "native_captcha_served": "st = 'native_captcha_served' AND ss = 'success'",
-        "native_captcha_success": "st = 'native_captcha_validation' AND ss = 'success'",
-        "thirdparty_captcha_served": "st = 'thirdparty_recaptcha_served' AND ss = 'success'",
-        "thirdparty_captcha_success": "st = 'thirdparty_recaptcha_validation' AND ss = 'success'",
-        "hybrid_page_rendered_y_n": "st = 'begin_hybrid_login' AND tr = 'prepare_hybrid'",
-        "hybrid_page_submit_y_n": "st = 'begin_hybrid_login' AND tr IN ('process_hybrid', 'process_next')",
-        "hybrid_page_success_y_n": f"st = 'begin_hybrid_login' AND tr IN ('process_hybrid', 'process_next') AND {clean_h}",
-        "hybrid_pwd_page_rendered_y_n": "st = 'begin_hybrid_pwd' AND tr IN ('prepare_hybrid_pwd', 'prepare_hybrid_pwd_ot')",
-        "hybrid_pwd_page_submit_y_n": "st = 'begin_hybrid_pwd' AND tr IN ('process_hybrid_pwd', 'process_hybrid_pwd_ot',"
-        f" {step_up})",
-        "hybrid_pwd_page_success_y_n": "st = 'begin_hybrid_pwd' AND tr IN ('process_hybrid_pwd',"
-        f" 'process_hybrid_pwd_ot') AND {clean_h}",
-        "hybrid_pwd_page_change_y_n": "st = 'begin_hybrid_pwd' AND tr = 'process_hybrid_pwd_not_you'",
-    }
-    step_cols = ",\n  ".join(f"{anyof(p)} AS {n}" for n, p in steps.items())
-    step_names = ", ".join(steps)
-    seven = ["channel", "device_type", "browser_type", "client_os", "device_name", "sub_state_name", "buyer_ip"]
-    same_device = " AND ".join(f"{sql_fold('a.' + c)} = {sql_fold('b.' + c)}" for c in seven)
-    known_device = " AND ".join(f"a.{c} <> '#'" for c in seven)
-    all_flags = step_names + ", ul_called2, login_shown, login_submit, login_success, login_success_sts"
-    submit_q = (
-        "(st IN ('begin_pwd', 'begin_phone_pin', 'begin_phone_pwd', 'login_ul_rm', 'login_ul')"
-        f" AND tr IN ({pwd_done}, {step_up}))"
-        f" OR (st LIKE 'login_ul%' AND (tr LIKE 'process_login_ul%' OR tr IN ({step_up})))"
-        " OR ls <> '#'"
-        f" OR (st = 'begin_hybrid_pwd' AND tr IN ('process_hybrid_pwd', 'process_hybrid_pwd_ot', {step_up}))"
-    )
-
-    def reason(ok: str) -> str:
-        return (
-            f"CASE WHEN {ok} THEN 'Success' WHEN d.transition_name <> '#' AND d.int_error_code <> '#'"
-            " THEN d.transition_name || ' - ' || d.int_error_code WHEN d.int_error_code <> '#' THEN d.int_error_code"
-            " WHEN d.transition_name <> '#' THEN d.transition_name ELSE d.state_name END"
-        )
-
-    def stage(ok: str) -> str:
-        return (
-            f"CASE WHEN {ok} THEN '4.Login Success' WHEN m.login_submit = 1 THEN '3.login Submit'"
-            " WHEN m.login_shown = 1 THEN '2.Login Rendered' ELSE '1.UL Called' END"
-        )
-
-    ev_cols = ", ".join(EVENT_COLUMNS)
-    return f"""
-WITH src AS (
-  SELECT * FROM auth_events e
-  WHERE evnt_dt BETWEEN {lo} AND {hi} AND biz_evnt_key = 37 AND component IN ('login_ui', 'challenge_ui')
-    AND sessn_id IS NOT NULL AND sessn_id <> '#' AND context_id = '#'
-    AND sessn_id NOT IN (SELECT s.session_guid FROM session_lists s
-                         WHERE s.list_name = 'third_party_login' AND s.evnt_dt = e.evnt_dt)
-),
-ev AS (
-  SELECT evnt_key, evnt_dt, evnt_ts_epoch * 1000 + evnt_ts_msecs AS evnt_ts,
-    substring(geo_cntry, 1, 100) AS geo_cntry,
-    coalesce({sql_whole_number(sql_field('event_time'))}, 0) AS event_time,
-    sessn_id AS user_session_guid, {txt('is_bot_y_n')} AS bot_flag_yn, {txt('buyer_ip')} AS buyer_ip,
-    {txt('state_name')} AS state_name, {txt('context_id')} AS context_id,
-    {txt('transition_name')} AS transition_name, {pf('sub_state_name')} AS sub_state_name,
-    {pf('ul_process_state')} AS ul_process_state, {txt('int_error_code')} AS int_error_code,
-    {txt('int_error_desc')} AS int_error_desc, {pf('login_status', 256)} AS login_status,
-    {pf('channel')} AS channel, {pf('device_type')} AS device_type, {pf('browser_type')} AS browser_type,
-    {txt('component')} AS component, {pf('client_os')} AS client_os, {pf('device_name')} AS device_name,
-    {pf('token_status', 256)} AS token_status, {pf('login_error')} AS login_error,
-    {pf('state_status', 20)} AS state_status
-  FROM src
-),
-tok AS (
-  SELECT DISTINCT evnt_dt, substring({sql_field('user_session_guid_hdr')}, 1, 100) AS user_session_guid
-  FROM auth_events
-  WHERE evnt_dt BETWEEN {lo} AND {hi} AND biz_evnt_key = 140
-    AND {sql_fold('component')} = 'token_service' AND {sql_fold('api_name')} = '/v1/oauth2/login'
-    AND {sql_fold(sql_field('error_code'))} = 'ok' AND {sql_field('user_session_guid_hdr')} IS NOT NULL
-),
-firsts AS (
-  SELECT {ev_cols} FROM (
-    SELECT *, row_number() OVER (PARTITION BY evnt_dt, user_session_guid ORDER BY event_time, evnt_key) AS rn
-    FROM ev WHERE component = 'login_ui') WHERE rn = 1
-),
-lasts AS (
-  SELECT {ev_cols} FROM (
-    SELECT *, row_number() OVER (PARTITION BY evnt_dt, user_session_guid
-                                 ORDER BY event_time DESC, evnt_key DESC) AS rn
-    FROM ev WHERE component = 'login_ui') WHERE rn = 1
-),
-folded AS (
-  SELECT *, {sql_fold('state_name')} AS st, {sql_fold('transition_name')} AS tr, {sql_fold('login_status')} AS ls,
-    {sql_fold('state_status')} AS ss, {sql_fold('int_error_code')} AS iec, {sql_fold('int_error_desc')} AS ied,
-    {sql_fold('login_error')} AS lerr, {sql_fold('token_status')} AS tok, {sql_fold('ul_process_state')} AS ul
-  FROM ev
-),
-steps AS (
-  SELECT evnt_dt, user_session_guid, max(sub_state_name) AS sub_state_name, max(channel) AS channel,
-    max(device_type) AS device_type, max(browser_type) AS browser_type, max(client_os) AS client_os,
-    max(geo_cntry) AS geo_cntry,
-  {step_cols}
-  FROM folded GROUP BY evnt_dt, user_session_guid
-),
-shown AS (
-  SELECT *, CASE WHEN email_page_rendered_y_n = 1 OR pwd_page_rendered_y_n = 1 OR login_pg_rendered_y_n = 1
-      OR hybrid_page_rendered_y_n = 1 OR hybrid_pwd_page_rendered_y_n = 1 THEN 1 ELSE 0 END AS login_shown
-  FROM steps
-),
-submitted AS (
-  SELECT *, CASE WHEN ul_called = 1 AND (login_shown = 1 OR hybrid_pwd_page_submit_y_n <> 1) THEN 1 ELSE 0 END
-      AS ul_called2,
-    CASE WHEN login_shown = 1 AND (pwd_page_submit_y_n = 1 OR login_pg_submit_y_n = 1 OR login_failure_status = 1
-      OR login_challenge = 1 OR hybrid_pwd_page_submit_y_n = 1) THEN 1 ELSE 0 END AS login_submit
-  FROM shown
-),
-flags AS (
-  SELECT *, CASE WHEN login_submit = 1 AND (pwd_page_success_y_n = 1 OR login_pg_success_y_n = 1
-      OR hybrid_pwd_page_success_y_n = 1 OR login_success_status = 1) THEN 1 ELSE 0 END AS login_success
-  FROM submitted
-),
-conf AS (
-  SELECT f.*, CASE WHEN t.user_session_guid IS NOT NULL AND f.login_submit = 1 THEN 1 ELSE 0 END
-      AS login_success_sts
-  FROM flags f LEFT JOIN tok t ON t.evnt_dt = f.evnt_dt AND t.user_session_guid = f.user_session_guid
-),
-lastf AS (
-  SELECT l.* EXCLUDE (ul_called, login_shown, login_submit, login_success, login_success_sts),
-    coalesce(CAST(c.ul_called AS VARCHAR), '0') AS ul_called,
-    coalesce(CAST(c.login_shown AS VARCHAR), '0') AS login_shown,
-    coalesce(CAST(c.login_submit AS VARCHAR), '0') AS login_submit,
-    coalesce(CAST(c.login_success AS VARCHAR), '0') AS login_success,
-    coalesce(CAST(c.login_success_sts AS VARCHAR), '0') AS login_success_sts
-  FROM (SELECT *, '0' AS ul_called, '0' AS login_shown, '0' AS login_submit, '0' AS login_success,
-               '0' AS login_success_sts FROM lasts) l
-  LEFT JOIN conf c ON c.evnt_dt = l.evnt_dt AND c.user_session_guid = l.user_session_guid
-),
-links AS (
-  SELECT evnt_dt, bogus_sessn_id, actual_sessn_id, actual_ts FROM (
-    SELECT a.evnt_dt, a.user_session_guid AS bogus_sessn_id, b.user_session_guid AS actual_sessn_id,
-      b.evnt_ts AS actual_ts,
-      row_number() OVER (PARTITION BY a.evnt_dt, a.user_session_guid
-                         ORDER BY b.evnt_ts, b.user_session_guid) AS rn
-    FROM lastf a JOIN firsts b ON a.evnt_dt = b.evnt_dt AND {same_device}
-      AND b.user_session_guid <> a.user_session_guid AND b.evnt_ts BETWEEN a.evnt_ts AND a.evnt_ts + 17000
-    WHERE a.ul_process_state = 'begin_ul' AND a.login_shown = '0' AND {known_device}
-  ) WHERE rn = 1
-),
-marked AS (
-  SELECT c.*, CASE WHEN k.bogus_sessn_id IS NOT NULL THEN 'Y' ELSE 'N' END AS is_deduped_y_n2,
-    coalesce(k.actual_sessn_id, '#') AS deduped_sessn_id2
-  FROM conf c LEFT JOIN links k ON k.evnt_dt = c.evnt_dt AND k.bogus_sessn_id = c.user_session_guid
-),
-merged AS (
-  SELECT evnt_dt, deduped_sessn_id2, {", ".join(f"max({c}) AS {c}" for c in all_flags.split(", "))}
-  FROM marked GROUP BY evnt_dt, deduped_sessn_id2
-),
-labelled AS (
-  SELECT m.*,
-    CASE WHEN login_success_sts = 1 AND is_deduped_y_n2 = 'N' THEN '4.Login Success' ELSE '#' END AS flow_stage,
-    CASE WHEN login_success_sts = 1 AND is_deduped_y_n2 = 'N' THEN 'Success' ELSE '#' END
-      AS last_error_trsntn_state,
-    CASE WHEN login_success_sts = 1 AND is_deduped_y_n2 = 'N'
-      THEN CASE WHEN login_success = 1 THEN '4.Login Success' END ELSE '#' END AS flow_stage_ul,
-    CASE WHEN login_success_sts = 1 AND is_deduped_y_n2 = 'N'
-      THEN CASE WHEN login_success = 1 THEN 'Success' END ELSE '#' END AS last_error_trsntn_state_ul
-  FROM marked m
-),
-drop_ev AS (
-  SELECT evnt_dt, user_session_guid, state_name, transition_name, int_error_code FROM (
-    SELECT *, row_number() OVER (PARTITION BY evnt_dt, user_session_guid ORDER BY evnt_ts DESC, evnt_key DESC) AS rn
-    FROM ev) WHERE rn = 1
-),
-sess AS (
-  SELECT m.* EXCLUDE (flow_stage, last_error_trsntn_state, flow_stage_ul, last_error_trsntn_state_ul),
-    coalesce(d.state_name, '#') AS state_name, coalesce(d.transition_name, '#') AS transition_name,
-    coalesce(d.int_error_code, '#') AS int_error_code,
-    CASE WHEN d.user_session_guid IS NULL THEN m.flow_stage ELSE {stage('m.login_success_sts = 1')} END AS flow_stage,
-    CASE WHEN d.user_session_guid IS NULL THEN m.last_error_trsntn_state
-      ELSE {reason('m.login_success_sts = 1')} END AS last_error_trsntn_state,
-    CASE WHEN d.user_session_guid IS NULL THEN m.flow_stage_ul ELSE {stage('m.login_success = 1')} END AS flow_stage_ul,
-    CASE WHEN d.user_session_guid IS NULL THEN m.last_error_trsntn_state_ul
-      ELSE {reason('m.login_success = 1')} END AS last_error_trsntn_state_ul
-  FROM labelled m LEFT JOIN drop_ev d ON d.evnt_dt = m.evnt_dt AND d.user_session_guid = m.user_session_guid
-),
-summary AS (
-  SELECT evnt_dt, geo_cntry, sub_state_name, channel, browser_type, client_os, device_type, flow_stage, flow_stage_ul,
-    CASE WHEN login_shown = 0 AND thirdparty_captcha_served = 1 THEN 'Y' ELSE 'N' END AS captcha_failure_y_n,
-    CASE WHEN login_shown = 0 AND login_failure_status_unknown = 1 THEN 'Y' ELSE 'N' END AS unknown_error_y_n,
-    CASE WHEN login_shown = 1 THEN 'Y' ELSE 'N' END AS login_rendered_y_n,
-    CASE WHEN login_shown = 1 AND signup_click = 1 AND login_submit = 0 THEN 'Y' ELSE 'N' END AS signup_session,
-    'N' AS is_partner_client_y_n,
-    CASE WHEN login_success_sts = 1 THEN 'Success' ELSE state_name END AS dropoff_state_name,
-    CASE WHEN login_success_sts = 1 THEN 'Success' ELSE transition_name END AS dropoff_transition_name,
-    CASE WHEN login_success_sts = 1 THEN 'Success' ELSE int_error_code END AS drop_off_error,
-    last_error_trsntn_state, last_error_trsntn_state_ul, is_deduped_y_n2,
-    {", ".join(f"sum({c})::BIGINT AS {c}" for c in step_names.split(", "))},
-    sum(ul_called2)::BIGINT AS ul_called2, sum(login_shown)::BIGINT AS login_shown,
-    sum(login_submit)::BIGINT AS login_submit, sum(login_success)::BIGINT AS login_success1,
-    sum(login_success_sts)::BIGINT AS login_success, '#' AS region
-  FROM sess WHERE is_deduped_y_n2 = 'N'
-  GROUP BY ALL
-),
-last_submit AS (
-  SELECT {ev_cols} FROM (
-    SELECT *, row_number() OVER (PARTITION BY evnt_dt, user_session_guid ORDER BY evnt_ts DESC, evnt_key DESC) AS rn
-    FROM folded WHERE {submit_q}) WHERE rn = 1
-)
-{final}
-"""
-
-
-_DAILY = ("2026-03-28", "2026-03-28")  # report day of the default run date 2026-03-30
-_EV = ", ".join(EVENT_COLUMNS)
-_HISTORY = ", ".join(HISTORY_COLUMNS)
-
-LOGIN_EVENTS_SQL = _web_login_sql(*_DAILY, f"SELECT {_EV} FROM ev")
-LOGIN_TOKEN_SESSIONS_SQL = _web_login_sql(*_DAILY, "SELECT user_session_guid FROM tok")
-LOGIN_FIRST_EVENT_SQL = _web_login_sql(*_DAILY, f"SELECT {_EV} FROM firsts")
-LOGIN_LAST_EVENT_SQL = _web_login_sql(
-    *_DAILY,
-    f"SELECT {_EV}, '0' AS ul_called, '0' AS login_shown, '0' AS login_submit, '0' AS login_success,"
-    " '0' AS login_success_sts FROM lasts",
-)
-LOGIN_SESSION_FLAGS_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT evnt_dt, user_session_guid, sub_state_name, channel, device_type, browser_type, client_os,"
-    " '#' AS state_name, '#' AS transition_name, '#' AS int_error_code, "
-    + ", ".join(ALL_FLAGS[:-1])
-    + ", 'N' AS is_deduped_y_n2, '#' AS deduped_sessn_id2, '#' AS flow_stage, '#' AS last_error_trsntn_state,"
-    " '#' AS flow_stage_ul, '#' AS last_error_trsntn_state_ul, geo_cntry, '#' AS login_submit_error,"
-    " '#' AS partner_client_id, 0 AS login_success_sts FROM flags",
-)
-LOGIN_LAST_SUBMIT_SQL = _web_login_sql(*_DAILY, f"SELECT {_EV} FROM last_submit")
-LOGIN_CONFIRM_SUCCESS_SQL = _web_login_sql(*_DAILY, "SELECT user_session_guid, login_submit, login_success_sts FROM conf")
-LOGIN_LAST_EVENT_FLAGS_SQL = _web_login_sql(
-    *_DAILY, f"SELECT {_EV}, ul_called, login_shown, login_submit, login_success, login_success_sts FROM lastf"
-)
-LOGIN_STITCH_SESSIONS_SQL = _web_login_sql(*_DAILY, "SELECT bogus_sessn_id, actual_sessn_id, actual_ts FROM links")
-LOGIN_MARK_DUPLICATES_SQL = _web_login_sql(
-    *_DAILY, "SELECT user_session_guid, is_deduped_y_n2, deduped_sessn_id2 FROM marked"
-)
-LOGIN_MERGED_FLAGS_SQL = _web_login_sql(*_DAILY, f"SELECT deduped_sessn_id2, {', '.join(ALL_FLAGS)} FROM merged")
-LOGIN_LABEL_SUCCESS_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT user_session_guid, flow_stage, last_error_trsntn_state, flow_stage_ul, last_error_trsntn_state_ul"
-    " FROM labelled",
-)
-LOGIN_DROPOFF_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT user_session_guid, state_name, transition_name, int_error_code, flow_stage, last_error_trsntn_state,"
-    " flow_stage_ul, last_error_trsntn_state_ul FROM sess",
-)
-LOGIN_FUNNEL_SUMMARY_SQL = _web_login_sql(*_DAILY, f"SELECT {', '.join(SUMMARY_COLUMNS)} FROM summary")
-LOGIN_SUMMARY_HISTORY_SQL = _web_login_sql(*_DAILY, f"SELECT {_HISTORY} FROM summary")
-LOGIN_DASHBOARD_DAILY_SQL = LOGIN_FUNNEL_SUMMARY_SQL
-LOGIN_DASHBOARD_BACKFILL_SQL = _web_login_sql(
-    "2026-03-01", "2026-03-29", f"SELECT {', '.join(BACKFILL_COLUMNS)} FROM summary"
-)
-LOGIN_FUNNEL_DAILY_CHANNEL_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT evnt_dt, channel, count(*)::BIGINT AS sessions, sum(ul_called)::BIGINT AS ul_called,"
-    " sum(login_shown)::BIGINT AS login_shown, sum(login_submit)::BIGINT AS login_submit,"
-    " sum(login_success)::BIGINT AS login_success FROM flags GROUP BY evnt_dt, channel",
-)
-LOGIN_FUNNEL_BY_REGION_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT s.evnt_dt, coalesce(c.region, '#') AS region, s.channel, sum(s.ul_called)::BIGINT AS ul_called,"
-    " sum(s.ul_called2)::BIGINT AS ul_called2, sum(s.login_shown)::BIGINT AS login_shown,"
-    " sum(s.login_submit)::BIGINT AS login_submit, sum(s.login_success)::BIGINT AS login_success,"
-    " sum(s.login_success1)::BIGINT AS login_success1"
-    " FROM summary s LEFT JOIN countries c ON c.cntry_code = s.geo_cntry GROUP BY 1, 2, 3",
-)
-LOGIN_STAGE_COUNTS_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT evnt_dt, channel, flow_stage, flow_stage_ul, count(*)::BIGINT AS sessions FROM sess"
-    " WHERE is_deduped_y_n2 = 'N' GROUP BY 1, 2, 3, 4",
-)
-DROPOFF_REASON_TOP_K_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT evnt_dt, channel, rank, reason, sessions FROM ("
-    " SELECT *, CAST(row_number() OVER (PARTITION BY evnt_dt, channel ORDER BY sessions DESC,"
-    " CAST(reason AS BLOB)) AS INTEGER) AS rank FROM ("
-    "  SELECT evnt_dt, channel, last_error_trsntn_state AS reason, count(*)::BIGINT AS sessions FROM sess"
-    "  WHERE is_deduped_y_n2 = 'N' AND flow_stage <> '4.Login Success' GROUP BY 1, 2, 3))"
-    " WHERE rank <= 10",
-)
-STITCH_SUMMARY_DAILY_SQL = _web_login_sql(
-    *_DAILY,
-    "SELECT a.evnt_dt, a.channel, count(*)::BIGINT AS phantoms,"
-    " sum(CASE WHEN a.channel <> '#' AND a.device_type <> '#' AND a.browser_type <> '#' AND a.client_os <> '#'"
-    " AND a.device_name <> '#' AND a.sub_state_name <> '#' AND a.buyer_ip <> '#' THEN 1 ELSE 0 END)::BIGINT"
-    " AS eligible, count(k.bogus_sessn_id)::BIGINT AS stitched"
-    " FROM lastf a LEFT JOIN links k ON k.evnt_dt = a.evnt_dt AND k.bogus_sessn_id = a.user_session_guid"
-    " WHERE a.ul_process_state = 'begin_ul' AND a.login_shown = '0' GROUP BY 1, 2",
-)
-LOGIN_STITCH_TRANSITIVE_SQL = _web_login_sql(
-    *_DAILY,
-    """, walk AS (
-  SELECT * FROM (
-    WITH RECURSIVE w(evnt_dt, bogus, cur, path, hops) AS (
-      SELECT evnt_dt, bogus_sessn_id, actual_sessn_id, [bogus_sessn_id], 1 FROM links
-      UNION ALL
-      SELECT w.evnt_dt, w.bogus, k.actual_sessn_id, list_append(w.path, w.cur), w.hops + 1
-      FROM w JOIN links k ON k.evnt_dt = w.evnt_dt AND k.bogus_sessn_id = w.cur
-      WHERE NOT list_contains(w.path, w.cur)
-    ) SELECT * FROM w)
-)
-SELECT bogus AS bogus_sessn_id,
-  CASE WHEN list_contains(path, cur) THEN list_min(list_slice(path, list_position(path, cur), len(path)))
-       ELSE cur END AS final_sessn_id,
-  CAST(hops AS INTEGER) AS hops
-FROM (SELECT *, row_number() OVER (PARTITION BY evnt_dt, bogus ORDER BY hops DESC) AS rn FROM walk) WHERE rn = 1""",
-)

@@ -3,16 +3,14 @@
 A warehouse is a folder of path-based Parquet tables.  Report and event
 tables are partitioned by day, and a load replaces whole days:
 
-1. every day of the load window that is already stored is emptied by writing
-   an empty frame over its partition folder (a static overwrite); days never
-   stored need no clearing;
-2. the new rows are written with dynamic partition overwrite, which stages
-   each day's files and swaps the whole partition in at job commit.
+1. the new rows are written with dynamic partition overwrite, which stages
+   each day's files and swaps the whole partition in at job commit;
+2. only then are stored days of the load window emptied that got no new rows.
 
-A day without new rows therefore ends up empty rather than keeping rows of
-an earlier load, and running a load twice leaves the same table.  Progress
-(the control date, finished days) is recorded only after the data is
-written, so a stopped job is simply run again.
+A load that fails therefore leaves every stored day as it was, and running a
+load twice leaves the same table.  Progress (the control date, finished days)
+is recorded only after the data is written, so a stopped job is simply run
+again.
 
 The warehouse root defaults to a folder under the session's
 ``spark.checkpoint.dir``: the shared folder the cluster names for durable
@@ -26,7 +24,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,12 +58,10 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         try:
             return reader.parquet(self.path(table))
-        except AnalysisException:
-            return None
-
-    def read_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
-        df = self.read(table, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     # -- writing -------------------------------------------------------------
 
@@ -96,27 +92,36 @@ class Warehouse:
         ``days`` lists the days of the load window; ``since`` adds every stored
         day from that date on.  ``df`` must only hold rows of those days.
         """
-        exists = self.read(table) is not None
-        stored = set(self.stored_days(table, day_col)) if exists else set()
-        window = set(days) | ({x for x in stored if x >= since} if since is not None else set())
-        data_cols = [c for c in df.columns if c != day_col]
-        empty = self.spark.createDataFrame([], df.select(*data_cols).schema)
-        # Only days already stored can hold rows of an earlier load.  A new table
-        # gets one empty day, so it can be read even when the load brings no rows.
-        clear = window & stored if exists else set(sorted(window)[:1])
-        for day in sorted(clear):
-            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{day_col}={_iso(day)}")
+        stored = set(self.stored_days(table, day_col))
+        window = set(days) | ({x for x in stored if since is not None and x >= since})
+        old = sorted(window & stored)
+        counted = Observation()
+        rows = df.observe(counted, F.count("*").alias("rows"), *[
+            F.count_if(F.col(day_col) == F.lit(day)).alias(_iso(day)) for day in old
+        ])
         (
-            df.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(day_col)
             .parquet(self.path(table))
         )
+        clear = [day for day in old if not counted.get[_iso(day)]]
+        if self.read(table) is None:
+            # An empty day keeps a new table readable when its first load brings no rows.
+            clear = [min([*days, *([since] if since is not None else [])])]
+        empty = self.spark.createDataFrame([], df.drop(day_col).schema)
+        for day in clear:
+            empty.write.mode("overwrite").parquet(f"{self.path(table)}/{day_col}={_iso(day)}")
 
     # -- control dates and progress ---------------------------------------------
 
     def control(self, name: str) -> DataFrame | None:
-        return self.read(f"_control/{name}")
+        """The latest version of a control table; earlier ones stay, so a stopped write loses nothing."""
+        versions = self.read(f"_control/{name}")
+        if versions is None:
+            return None
+        latest = versions.agg(F.max("version")).first()[0]
+        return versions.where(F.col("version") == F.lit(latest)).where("NOT unset").select("max_date")
 
     def control_date(self, name: str) -> dt.date | None:
         """The checkpoint date of a one-row control table.
@@ -133,11 +138,10 @@ class Warehouse:
         return rows[0][0] if rows else None
 
     def set_control_date(self, name: str, day: dt.date | None) -> None:
-        schema = T.StructType([T.StructField("max_date", T.DateType())])
-        rows = [] if day is None else [(day,)]
-        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(
-            self.path(f"_control/{name}")
-        )
+        versions = self.read(f"_control/{name}")
+        version = 0 if versions is None else versions.agg(F.max("version")).first()[0] + 1
+        row = self.spark.createDataFrame([(day, day is None)], "max_date date, unset boolean")
+        row.coalesce(1).write.mode("overwrite").parquet(self.path(f"_control/{name}/version={version}"))
 
     def ensure_control_date(self, name: str, initial: dt.date | None) -> None:
         """Create the control table with ``initial`` if it does not exist yet."""

@@ -12,11 +12,8 @@ from loginlens.plans.challenges import challenge_events
 from loginlens.plans.checkout import STATUS_COLUMNS, status_events
 from loginlens.plans.web_login import EVENT_COLUMNS, login_events, token_sessions
 from loginlens.operators.ranking import first_per_key
-from loginlens.operators.reuse import checkpoint_dir
 from loginlens.sources.tables import AUTH_EVENTS_SCHEMA
 
-TOKEN_STATUS_BUCKETS = 64
-
 
 def read_event_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Event files landing in ``landing_dir``, read as a stream with the declared schema.
@@ -130,55 +127,24 @@ def challenge_events_stream(events: DataFrame, output_dir: str, checkpoint_dir:
     _run(writer, available_now)
 
 
-def _token_status_sink(output_dir: str, buckets: int) -> Callable[[DataFrame, int], None]:
-    """Upsert the latest status per token into a table partitioned by token hash bucket.
+STATUS_ORDER = [F.col("evnt_ts").desc(), F.col("evnt_key").desc()]
 
-    Only the buckets touched by the batch are rewritten.  The merge keeps the
-    status event with the largest ``(evnt_ts, evnt_key)``, so replaying a
-    batch leaves the table unchanged.
-    """
-    order = [F.col("evnt_ts").desc(), F.col("evnt_key").desc()]
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = first_per_key(status_events(batch), ["context_id"], order).withColumn(
-            "bucket", F.pmod(F.xxhash64("context_id"), F.lit(buckets))
-        )
-        new = new.persist()
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            new.unpersist()
-            return
-        try:
-            stored = spark.read.parquet(output_dir).where(F.col("bucket").isin(touched))
-            merged = first_per_key(new.unionByName(stored.select(*new.columns)), ["context_id"], order)
-        except Exception:
-            merged = new
-        # The merge reads the buckets it overwrites, so it is written out first.
-        if checkpoint_dir(merged) is None:
-            raise ValueError("the token status stream needs spark.checkpoint.dir set to a shared folder")
-        merged = merged.checkpoint()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            output_dir
-        )
-        new.unpersist()
+def token_status_stream(events: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> None:
+    """Keep the latest login status of every checkout token from the event stream.
 
-    return sink
+    Each batch adds its latest status per token in a folder of its own and
+    touches no other, so a stopped write loses nothing and a replayed batch
+    replaces only itself.  ``read_token_status`` takes the newest status.
+    """
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        latest = first_per_key(status_events(batch), ["context_id"], STATUS_ORDER)
+        latest.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
-def token_status_stream(
-    events: DataFrame,
-    output_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    buckets: int = TOKEN_STATUS_BUCKETS,
-) -> None:
-    """Keep the latest login status of every checkout token from the event stream."""
-    writer = events.writeStream.foreachBatch(_token_status_sink(output_dir, buckets)).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    _run(writer, available_now)
+    _run(events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_token_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*STATUS_COLUMNS)
+    """The newest stored status of every token."""
+    return first_per_key(spark.read.parquet(output_dir), ["context_id"], STATUS_ORDER).select(*STATUS_COLUMNS)

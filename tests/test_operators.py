@@ -104,14 +104,3 @@ def test_update_where(spark):
     df = spark.createDataFrame([(1, "a"), (None, "b")], "n int, v string")
     out = update_where(df, {"v": F.lit("hit")}, F.col("n") == 1)
     assert sorted((r.n or 0, r.v) for r in out.collect()) == [(0, "b"), (1, "hit")]
-
-
-def test_broadcast_only_when_small(spark):
-    from loginlens.operators.joins import _estimated_bytes, broadcast_if_small
-
-    small = spark.range(10).toDF("k")
-    assert _estimated_bytes(small) is not None
-    hinted = broadcast_if_small(small)._jdf.queryExecution().analyzed().toString()
-    assert "broadcast" in hinted.lower()
-    assert broadcast_if_small(small, max_rows=5) is small
-    assert broadcast_if_small(small, max_bytes=1) is small
