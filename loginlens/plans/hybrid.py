@@ -15,13 +15,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loginlens.functions.text import is_text, norm
 from loginlens.functions.times import day_offset
 from loginlens.operators.flags import step_flags
 from loginlens.operators.ranking import first_per_key
-from loginlens.plans.checkout import status_events
+from loginlens.plans.checkout import status_events, token_status_incremental
 from loginlens.plans.common import DEFAULT_REPORT_DATE, FAMILY_LOGIN_UI, d
 from loginlens.plans.web_login import LOGIN_COMPONENTS, event_columns, fold_steps, step_predicates
+from loginlens.plans.web_login_jobs import as_warehouse
 from loginlens.sources.tables import read_table
+from loginlens.sources.warehouse import Warehouse
 
 # Values that decide the report's flags: a successful token-service login status,
 # the token-service event name of a phone-password login, the feed name that marks
@@ -181,3 +184,66 @@ def hybrid_report(
         customer_tokens(auth, day),
         d(report_date),
     ).select(*REPORT_COLUMNS)
+
+
+# -- daily comparison of the test groups -----------------------------------------------------
+
+GROUP_COLUMNS = ["evnt_dt", "exper_name", "pxp_test_group", "subsequent_y_n"]
+GROUP_COUNTS = ["reviewed", "sts_success", "phone_login", "signup", "conversions"]
+
+
+def experiment_groups(starts: DataFrame, statuses: DataFrame, token_logins: DataFrame) -> DataFrame:
+    """Per day, experiment, test group and subsequent flag: started tokens and how many met each goal.
+
+    Every lookup is one row per token (or token-day) before it is joined, so
+    repeated rows change nothing and no count exceeds the starts.
+    """
+    status = statuses.groupBy("evnt_dt", "context_id").agg(
+        F.max((F.col("auth_req_status") == STS_SUCCESS_STATUS).cast("int")).alias("sts_success"),
+        F.max(is_text("bizeventname", PHONE_LOGIN_EVENT).cast("int")).alias("phone_login"),
+    )
+    token = F.col("ec_token_id").alias("context_id")
+    signups = token_logins.where(is_text("last_feed_name_evnt", SIGNUP_FEED)).select(token, F.lit(1).alias("signup"))
+    converted = token_logins.where(is_text("official_conversion_y_n", "Y") & (F.col("dones") > 0)).select(
+        F.col("ec_cre_dt").alias("evnt_dt"), token, F.lit(1).alias("conversions")
+    )
+    name = norm("exper_name")
+    return (
+        starts.dropDuplicates(TOKEN_KEY)
+        .join(status, TOKEN_KEY, "left")
+        .join(signups.distinct(), "context_id", "left")
+        .join(converted.distinct(), TOKEN_KEY, "left")
+        .select(
+            "evnt_dt",
+            name.alias("exper_name"),
+            norm("pxp_test_group").alias("pxp_test_group"),
+            F.when(name == UNCOOKIED_EXPERIENCE.lower(), F.lit("N")).otherwise(F.col("subsequent_y_n")).alias(
+                "subsequent_y_n"
+            ),
+            (F.col("prepare_rvw_y_n") == 1).cast("int").alias("reviewed"),
+            *GROUP_COUNTS[1:],
+        )
+        .groupBy(*GROUP_COLUMNS)
+        .agg(
+            F.count("*").alias("starts"),
+            *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in GROUP_COUNTS],
+        )
+    )
+
+
+def hybrid_experiment_report(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Load the comparison of the hybrid login test groups, replacing every day that has starts."""
+    wh = as_warehouse(spark, warehouse, "hybrid-report")
+    starts = read_table(spark, tables_dir, "experiment_starts")
+    days = [r[0] for r in starts.select("evnt_dt").distinct().collect()]
+    if not days:
+        return experiment_groups(starts, *_lookups(spark, tables_dir, wh))
+    wh.replace_days(experiment_groups(starts, *_lookups(spark, tables_dir, wh)), "hybrid_experiment", "evnt_dt", days)
+    stored = wh.read("hybrid_experiment").where(F.col("evnt_dt").isin(days))
+    return stored.select(*GROUP_COLUMNS, "starts", *GROUP_COUNTS)
+
+
+def _lookups(spark: SparkSession, tables_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return token_status_incremental(spark, tables_dir, warehouse=wh), read_table(spark, tables_dir, "token_logins")

@@ -127,7 +127,9 @@ def challenge_events_stream(events: DataFrame, output_dir: str, checkpoint_dir:
     _run(writer, available_now)
 
 
-STATUS_ORDER = [F.col("evnt_ts").desc(), F.col("evnt_key").desc()]
+def _newest(statuses: DataFrame) -> DataFrame:
+    """The status event with the largest ``(evnt_ts, evnt_key)`` of each token."""
+    return first_per_key(statuses, ["context_id"], [F.col("evnt_ts").desc(), F.col("evnt_key").desc()])
 
 
 def token_status_stream(events: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True) -> None:
@@ -139,12 +141,11 @@ def token_status_stream(events: DataFrame, output_dir: str, checkpoint_dir: str,
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = first_per_key(status_events(batch), ["context_id"], STATUS_ORDER)
-        latest.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+        _newest(status_events(batch)).write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     _run(events.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_token_status(spark: SparkSession, output_dir: str) -> DataFrame:
     """The newest stored status of every token."""
-    return first_per_key(spark.read.parquet(output_dir), ["context_id"], STATUS_ORDER).select(*STATUS_COLUMNS)
+    return _newest(spark.read.parquet(output_dir)).select(*STATUS_COLUMNS)
