@@ -8,7 +8,9 @@ band of places are compared exactly, and links between them form groups.
 Within a band's bucket no task meets all pairs.  Each pass compares a few
 anchors with the bucket's other texts, and only where these are not in one
 group yet; the next pass takes eight times as many anchors, until all texts
-of the buckets that still hold several groups were anchors.
+of the buckets that still hold several groups were anchors.  Before texts are
+fetched for a pair, its parity sketches rule out most pairs that differ too
+much; they never rule out a similar one.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
 # Texts of similarity 0.8 agree in fewer places with probability 0.00001.
 LEAST_EQUAL_PLACES = 47
+PARITY_LONGS = 8
 MORE_ANCHORS = 8
 CHUNK_CHARS = 1 << 20
 
@@ -156,8 +159,21 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts:
     return best.reshape(texts, PLACES)
 
 
+def parities(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
+    """Parity sketch of each of ``texts`` multisets, as 64-bit numbers.
+
+    Elements fall into as many cells as the sketch has bits, and a bit tells
+    whether its cell holds an odd number.  What two multisets share cancels
+    out, so each bit in which they differ takes at least one element that only
+    one of them has.
+    """
+    cells = 64 * PARITY_LONGS
+    held = np.bincount(rows * cells + (hashes % np.uint64(cells)).astype(np.int64), counts, texts * cells)
+    return np.packbits(held.astype(np.int64) & 1).view(np.int64).reshape(texts, PARITY_LONGS)
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signature of each text as numbers of 32 bits; null where a text has no words."""
+    """Signature of each text as numbers of 32 bits (null where a text has no words), shingle count and parities."""
     for batch in batches:
         texts = [text.as_py() or "" for text in batch[1]]
         at = 0
@@ -166,11 +182,15 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while end < len(texts) and size < CHUNK_CHARS:
                 size += len(texts[end])
                 end += 1
-            best = signatures(*shingles(texts[at:end]), end - at)
+            found = shingles(texts[at:end])
+            best = signatures(*found, end - at)
             numbers = (_mix(best.view(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             empty = np.isinf(best[:, 0])
             signed = pa.array([None if none else row for none, row in zip(empty, numbers)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch[0].slice(at, end - at), signed], ["key", "signature"])
+            total = pa.array(np.bincount(found[0], found[2], end - at).astype(np.int64))
+            odd = pa.array(list(parities(*found, end - at)), pa.list_(pa.int64()))
+            columns = [batch[0].slice(at, end - at), signed, total, odd]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "signature", "shingles", "parities"])
             at = end
 
 
@@ -244,7 +264,8 @@ def _followed(pointers: DataFrame, step: DataFrame) -> DataFrame:
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every text of ``docs`` that is similar to another one, by ``text_key``."""
     keyed = docs.select(text_key(docs["text"]).alias("key"), docs["text"].alias("text"))
-    signed = keyed.mapInArrow(_signed, "key binary, signature array<int>").where("signature IS NOT NULL")
+    signed = keyed.mapInArrow(_signed, "key binary, signature array<int>, shingles long, parities array<long>")
+    signed = signed.where("signature IS NOT NULL")
     signed = written(signed.dropDuplicates(["key"]))
     bands = F.array(
         *[F.xxhash64(F.lit(i), F.slice("signature", BAND_PLACES * i + 1, BAND_PLACES)) for i in range(BANDS)]
@@ -279,9 +300,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def _pairs(anchors: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs of texts from different groups that share a bucket and agree in enough places, once each."""
+    """Pairs of texts from different groups that share a bucket and may be similar, once each.
+
+    Multisets of ``n`` elements in all have a similarity of ``t`` if ``n * (1 - t) / (1 + t)``
+    of these are in only one of the two, and so many of their parities can differ at most.
+    """
+    differing = " + ".join(f"bit_count(x.parities[{i}] ^ y.parities[{i}])" for i in range(PARITY_LONGS))
+    most = f"(x.shingles + y.shingles) * {(1 - SIMILARITY) / (1 + SIMILARITY) + 1e-9:.12f}D"
     equal = F.filter(F.zip_with("x.signature", "y.signature", lambda x, y: x == y), lambda same: same)
-    matched = [F.expr("x.bucket = y.bucket"), F.expr("x.root != y.root"), F.size(equal) >= LEAST_EQUAL_PLACES]
+    matched = [F.expr("x.bucket = y.bucket AND x.root != y.root"), F.expr(f"{differing} <= {most}")]
+    matched.append(F.size(equal) >= LEAST_EQUAL_PLACES)
     joined = anchors.alias("x").join(members.alias("y"), matched)
     ends = [F.struct(F.col(f"{side}.key"), F.col(f"{side}.root")) for side in "xy"]
     ordered = joined.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))

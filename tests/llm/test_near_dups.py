@@ -51,6 +51,20 @@ def test_signatures_estimate_weighted_similarity():
         assert abs(np.mean(errors)) < 0.025 and np.std(errors) < 0.08
 
 
+def test_parities_never_differ_in_more_places_than_the_multisets():
+    pick = random.Random(9)
+    for size in (3, 40, 900):
+        base = pick.choices(range(size), k=size * 2)
+        texts = [" ".join(f"w{pick.choice((w, w, w, 0))}" for w in base) for _ in range(12)] + ["", "w0 " * size]
+        bags = [_bag(text) for text in texts]
+        found = near_dups.parities(*near_dups.shingles(texts), len(texts))
+        for i, a in enumerate(bags):
+            for j, b in enumerate(bags):
+                differing = int(np.bitwise_count((found[i] ^ found[j]).view(np.uint64)).sum())
+                assert differing <= sum(((a | b) - (a & b)).values())
+                assert i != j or differing == 0
+
+
 def test_shingles_are_counted():
     texts = ["a b c d e f", "", " x  y\n", "a b c d e a b c d e a b c d e", "É é É é É é"]
     rows, hashes, counts = near_dups.shingles(texts)
