@@ -34,7 +34,7 @@ BAND_PLACES = 4
 PLACES = BANDS * BAND_PLACES
 # Texts of similarity 0.8 agree in fewer places with probability 0.00001.
 LEAST_EQUAL_PLACES = 47
-PARITY_LONGS = 8
+PARITY_LONGS = 32
 MORE_ANCHORS = 8
 CHUNK_CHARS = 1 << 20
 
@@ -162,14 +162,17 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts:
 def parities(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
     """Parity sketch of each of ``texts`` multisets, as 64-bit numbers.
 
-    Elements fall into as many cells as the sketch has bits, and a bit tells
-    whether its cell holds an odd number.  What two multisets share cancels
+    Every copy of an element falls into one of as many cells as the sketch has
+    bits, each copy by a hash of its own, and a bit tells whether its cell holds
+    an odd number.  What two multisets share cancels
     out, so each bit in which they differ takes at least one element that only
     one of them has.
     """
     cells = 64 * PARITY_LONGS
-    held = np.bincount(rows * cells + (hashes % np.uint64(cells)).astype(np.int64), counts, texts * cells)
-    return np.packbits(held.astype(np.int64) & 1).view(np.int64).reshape(texts, PARITY_LONGS)
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    cell = _mix(np.repeat(hashes, counts) + copy.astype(np.uint64) * _ODD) % np.uint64(cells)
+    held = np.bincount(np.repeat(rows, counts) * cells + cell.astype(np.int64), minlength=texts * cells)
+    return np.packbits(held & 1).view(np.int64).reshape(texts, PARITY_LONGS)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
