@@ -115,6 +115,8 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray, texts:
     texts see the same points wherever both weights reach.
     """
     best = np.full(texts * PLACES, np.inf)
+    if not len(rows):
+        return best.reshape(texts, PLACES)
     level, reach = 0, np.ones(len(rows), bool)
     parts = []
     while reach.any():

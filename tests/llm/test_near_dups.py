@@ -98,6 +98,12 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_only_texts_without_words(spark):
+    texts = [None, "", " ", "\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.group_id for r in near_dups.near_copies(docs).collect()} == _classes(dict(enumerate(texts)))
+
+
 def test_no_documents(no_docs):
     assert near_dups.near_copies(no_docs).collect() == []
     assert near_dups.drop_near_copies(no_docs).collect() == []
