@@ -9,11 +9,13 @@ of a page outside menus, adverts and other furniture is its article.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ LEAST_PAGES = 8
 # Hosts whose wrappers a task holds before it passes them on.
 HELD_HOSTS = 2000
 BATCH_CHARS = 1 << 20
+# Levels of a wrapper; recursion stays far below Python's limit.
+DEEPEST = 100
+# Scores of node pairs that an alignment remembers: some 100 MB at most.
+REMEMBERED_SCORES = 1 << 19
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
@@ -53,10 +59,10 @@ FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navig
 
 
 class Element:
-    __slots__ = ("tag", "furniture", "parts")
+    __slots__ = ("tag", "furniture", "in_article", "parts")
 
-    def __init__(self, tag: str, furniture: bool = False):
-        self.tag, self.furniture = tag, furniture
+    def __init__(self, tag: str, furniture: bool = False, in_article: bool = False):
+        self.tag, self.furniture, self.in_article = tag, furniture, in_article
         self.parts: list[Element | str] = []
 
 
@@ -84,8 +90,9 @@ class _Reader(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in ENDS:
             self._close(*ENDS[tag])
-        in_article = any(e.tag in ("article", "main") for e in self.open)
-        element = Element(tag, _is_furniture(tag, dict(attrs), in_article))
+        in_article = self.open[-1].in_article
+        furniture = _is_furniture(tag, dict(attrs), in_article)
+        element = Element(tag, furniture, in_article or tag in ("article", "main"))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -121,57 +128,172 @@ def _own_text(element: Element) -> str:
 
 
 # A wrapper is a nested list: tag, constant text or None where it varies, wrappers of the shared children.
-def wrapper_of(element: Element) -> list:
-    """The wrapper that fits one page: everything but furniture, which goes anyway."""
-    children = [wrapper_of(p) for p in element.parts if isinstance(p, Element) and not p.furniture]
-    return [element.tag, _own_text(element), children]
+def wrapper_of(element: Element, own: dict[int, Element] | None = None, depth: int = 1) -> list:
+    """The wrapper that fits one page: everything but furniture, which goes anyway.
+
+    Elements below ``DEEPEST`` levels follow each other on the last one.
+    ``own`` collects the element behind each node, by the node's identity.
+    """
+    node = [element.tag, _own_text(element), []]
+    if own is not None:
+        own[id(node)] = element
+    if depth < DEEPEST:
+        node[2] = [wrapper_of(part, own, depth + 1) for part in _shown(element)]
+        return node
+    below = _shown(element)[::-1]
+    while below:
+        deeper = below.pop()
+        node[2].append([deeper.tag, _own_text(deeper), []])
+        if own is not None:
+            own[id(node[2][-1])] = deeper
+        below += _shown(deeper)[::-1]
+    return node
+
+
+def _shown(element: Element) -> list[Element]:
+    return [part for part in element.parts if isinstance(part, Element) and not part.furniture]
+
+
+def _texts(wrapper: list) -> set[str]:
+    found, nodes = set(), [wrapper]
+    while nodes:
+        _, text, children = nodes.pop()
+        if text:
+            found.add(text)
+        nodes += children
+    return found
 
 
-def _matches(a: list, b: list, sizes: dict[tuple[int, int], int]) -> int:
-    """Simple tree matching: the most nodes of two trees that pair up in order, parents with parents.
+class _Matching:
+    """Simple tree matching: the most nodes of two wrappers that pair up in order, parents with parents.
 
     A pair with the same text counts twice, so constant texts find each other.
+    Nodes that look alike are one kind, where texts that only one of the
+    wrappers has don't count.  Lists of siblings are aligned by Hirschberg's
+    method, whose memory grows with their lengths and not with the product.
     """
-    if a[0] != b[0]:
-        return 0
-    key = (id(a), id(b))
-    if key not in sizes:
-        row = [0] * (len(b[2]) + 1)
-        for x in a[2]:
-            above, row = row, [0]
-            for j, y in enumerate(b[2]):
-                row.append(max(above[j + 1], row[j], above[j] + _matches(x, y, sizes)))
-        sizes[key] = 1 + (a[1] is not None and a[1] == b[1] != "") + row[-1]
-    return sizes[key]
+
+    def __init__(self, a: list, b: list):
+        self.shared = _texts(a) & _texts(b)
+        self.numbers: dict[tuple, int] = {}
+        self.kinds: list[tuple[str, str | None, tuple[int, ...]]] = []
+        # Per kind: its score against itself, which no other kind exceeds, and the same kind without texts.
+        self.full: list[int] = []
+        self.bare: list[int] = []
+        self.scores: dict[tuple[int, int], int] = {}
+        self.kind_of: dict[int, int] = {}
+        self._name(a)
+        self._name(b)
+
+    def _name(self, node: list) -> int:
+        tag, text, children = node
+        kind = self._number(tag, text if text in self.shared else None, tuple([self._name(c) for c in children]))
+        self.kind_of[id(node)] = kind
+        return kind
+
+    def _number(self, tag: str, text: str | None, children: tuple[int, ...]) -> int:
+        key = (tag, text, children)
+        if key not in self.numbers:
+            bare = tuple([self.bare[c] for c in children])
+            same = self._number(tag, None, bare) if text is not None or bare != children else len(self.kinds)
+            self.numbers[key] = len(self.kinds)
+            self.kinds.append(key)
+            self.full.append(1 + (text is not None) + sum(self.full[c] for c in children))
+            self.bare.append(same)
+        return self.numbers[key]
+
+    def pairs(self, a: list, b: list) -> list[tuple[list, list]]:
+        """Children of two nodes that pair up."""
+        places = self._places([self.kind_of[id(c)] for c in a[2]], [self.kind_of[id(c)] for c in b[2]], 0, 0)
+        return [(a[2][i], b[2][j]) for i, j in places]
+
+    def _places(self, xs: list[int], ys: list[int], i: int, j: int) -> Iterator[tuple[int, int]]:
+        head, tail = _same_ends(xs, ys)
+        yield from ((i + n, j + n) for n in range(head))
+        ends = i + len(xs), j + len(ys)
+        xs, ys, i, j = xs[head : len(xs) - tail], ys[head : len(ys) - tail], i + head, j + head
+        if len(xs) == 1 and ys:
+            scores = self._against(ys)(xs[0])
+            if scores.any():
+                yield i, j + int(scores.argmax())
+        elif xs and ys:
+            half = len(xs) // 2
+            cut = int((self._row(xs[:half], ys) + self._row(xs[:half - 1 : -1], ys[::-1])[::-1]).argmax())
+            yield from self._places(xs[:half], ys[:cut], i, j)
+            yield from self._places(xs[half:], ys[cut:], i + half, j + cut)
+        yield from ((ends[0] - n, ends[1] - n) for n in range(tail, 0, -1))
+
+    def _row(self, xs: list[int], ys: list[int]) -> np.ndarray:
+        """Score of all of ``xs`` with the first 0, 1, 2 and so on of ``ys``."""
+        row, against = np.zeros(len(ys) + 1, np.int64), self._against(ys)
+        for x in xs:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + against(x)))
+        return row
+
+    def _against(self, ys: list[int]) -> Callable[[int], np.ndarray]:
+        """A function that scores a kind with each of ``ys``."""
+        bare, at = np.unique([self.bare[y] for y in ys], return_inverse=True)
+        bare, holders = bare.tolist(), defaultdict(list)
+        for j, y in enumerate(ys):
+            for text in self._texts_in(y):
+                holders[text].append(j)
+
+        def scores(x: int) -> np.ndarray:
+            # Only kinds that share a text score more than their shapes do.
+            found = np.array([self._score(self.bare[x], y) for y in bare])[at]
+            for j in {j for text in self._texts_in(x) for j in holders.get(text, ())}:
+                found[j] = self._score(x, ys[j])
+            return found
+
+        return scores
+
+    def _texts_in(self, kind: int) -> set[str]:
+        found, kinds = set(), [kind]
+        while kinds:
+            kind = kinds.pop()
+            if kind != self.bare[kind]:
+                _, text, children = self.kinds[kind]
+                if text is not None:
+                    found.add(text)
+                kinds += children
+        return found
+
+    def _score(self, x: int, y: int) -> int:
+        if x == y:
+            return self.full[x]
+        (tag, text, xs), (other, its, ys) = self.kinds[x], self.kinds[y]
+        if tag != other:
+            return 0
+        own = 1 + (text is not None and text == its)
+        if not xs or not ys:
+            return own
+        if (x, y) not in self.scores:
+            head, tail = _same_ends(xs, ys)
+            score = own + sum(self.full[k] for k in (*xs[:head], *xs[len(xs) - tail :]))
+            xs, ys = xs[head : len(xs) - tail], ys[head : len(ys) - tail]
+            if xs and ys:
+                score += int(self._row(xs, ys)[-1])
+            if len(self.scores) >= REMEMBERED_SCORES:
+                self.scores.clear()
+            self.scores[x, y] = score
+            return score
+        return self.scores[x, y]
+
+
+def _same_ends(xs: Sequence[int], ys: Sequence[int]) -> tuple[int, int]:
+    """How many kinds two lists share at their starts, and then at their ends."""
+    least = min(len(xs), len(ys))
+    head = next((n for n in range(least) if xs[n] != ys[n]), least)
+    return head, next((n for n in range(least - head) if xs[-1 - n] != ys[-1 - n]), least - head)
 
 
 def align(a: list, b: list) -> list | None:
     """What two wrappers share: paired nodes, with their text where it is the same in both."""
-    return _align(a, b, {}) if a[0] == b[0] else None
-
-
-def _align(a: list, b: list, sizes: dict[tuple[int, int], int]) -> list:
-    return [a[0], a[1] if a[1] == b[1] else None, [_align(x, y, sizes) for x, y in _pairs(a, b, sizes)]]
-
-
-def _pairs(a: list, b: list, sizes: dict[tuple[int, int], int]) -> list[tuple[list, list]]:
-    """Children of two nodes that simple tree matching pairs up."""
-    table = [[0] * (len(b[2]) + 1)]
-    for x in a[2]:
-        row = [0]
-        for j, y in enumerate(b[2]):
-            row.append(max(table[-1][j + 1], row[j], table[-1][j] + _matches(x, y, sizes)))
-        table.append(row)
-    i, j, pairs = len(a[2]), len(b[2]), []
-    while i and j:
-        if table[i][j] == table[i - 1][j]:
-            i -= 1
-        elif table[i][j] == table[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((a[2][i], b[2][j]))
-    return pairs[::-1]
+    return _align(a, b, _Matching(a, b)) if a[0] == b[0] else None
+
+
+def _align(a: list, b: list, matching: _Matching) -> list:
+    return [a[0], a[1] if a[1] == b[1] else None, [_align(x, y, matching) for x, y in matching.pairs(a, b)]]
 
 
 def _constant(wrapper: list) -> bool:
@@ -184,23 +306,14 @@ def template_texts(page: Element, wrapper: list | None) -> set[int]:
         return set()
     found: set[int] = set()
     own: dict[int, Element] = {}
-
-    def shape(element: Element) -> list:
-        node = [element.tag, _own_text(element), []]
-        own[id(node)] = element
-        node[2] = [shape(p) for p in element.parts if isinstance(p, Element) and not p.furniture]
-        return node
-
-    sizes: dict[tuple[int, int], int] = {}
-
-    def mark(node: list, known: list) -> None:
+    tree = wrapper_of(page, own)
+    matching = _Matching(tree, wrapper)
+    pairs = [(tree, wrapper)]
+    while pairs:
+        node, known = pairs.pop()
         if known[1] and known[1] == node[1]:
             found.add(id(own[id(node)]))
-        for pair in _pairs(node, known, sizes):
-            mark(*pair)
-
-    tree = shape(page)
-    mark(tree, wrapper)
+        pairs += matching.pairs(node, known)
     return found
 
 
@@ -220,34 +333,34 @@ def main_text(html: str, wrapper: list | None = None) -> str:
             blocks.append(text)
         line.clear()
 
-    def walk(element: Element) -> None:
-        if element.furniture:
-            return
-        if element.tag in BLOCKS:
-            end_block()
-        for part in element.parts:
-            if isinstance(part, Element):
-                walk(part)
-            elif id(element) not in skipped:
-                line.append(part)
-        if element.tag == "br":
-            line.append(" ")
-        elif element.tag in BLOCKS:
+    # Parts still to come, the next one last; None ends a block.
+    parts: list[Element | str | None] = articles[::-1]
+    while parts:
+        part = parts.pop()
+        if part is None:
             end_block()
-
-    for article in articles:
-        walk(article)
-        end_block()
+        elif isinstance(part, str):
+            line.append(part)
+        elif not part.furniture:
+            if part.tag in BLOCKS:
+                end_block()
+                parts.append(None)
+            elif part.tag == "br":
+                line.append(" ")
+            texts = id(part) not in skipped
+            parts += [p for p in reversed(part.parts) if texts or isinstance(p, Element)]
+    end_block()
     return "\n\n".join(blocks)
 
 
-def _articles(element: Element) -> Iterator[Element]:
-    for part in element.parts:
-        if isinstance(part, Element) and not part.furniture:
-            if part.tag in ("article", "main"):
-                yield part
-            else:
-                yield from _articles(part)
+def _articles(page: Element) -> Iterator[Element]:
+    elements = [page]
+    while elements:
+        element = elements.pop()
+        if element.tag in ("article", "main"):
+            yield element
+        else:
+            elements += _shown(element)[::-1]
 
 
 def _merged(rows: Iterable[tuple[str, int, list]]) -> Iterator[tuple[str, int, list]]:

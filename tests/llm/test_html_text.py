@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import html as html_module
+import random
 import re
+import tracemalloc
 
 from loginlens.llm import html_text
 
@@ -39,6 +41,52 @@ def test_constant_texts_of_a_host_are_template(spark):
     assert html_text.extract(pages.where("page_id > 99")).collect() == []
 
 
+def test_deeply_nested_pages_keep_their_text():
+    for tag in ("div", "font"):
+        page = f"<{tag}>a " * 5000 + "<article><p>one<p>two " + f"<{tag}>x " * 3000
+        wrapper = html_text.wrapper_of(html_text.read_page(page))
+        text = html_text.main_text(page, html_text.align(wrapper, html_text.wrapper_of(html_text.read_page("<p>q"))))
+        assert text.split() == ["one", "two"] + ["x"] * 3000
+
+
+def test_long_sibling_lists_align_in_little_memory():
+    # Made-up pages that share most paragraphs, each with a few of its own in between.
+    def page(name):
+        own = {i: f"{name} {i}" for i in (0, 700, 1500, 2999)}
+        return "".join(f"<p>{own.get(i, f'text {i}')} <b>bold</b></p>" for i in range(3000)) + f"<p>{name}</p>"
+
+    one, two = (html_text.wrapper_of(html_text.read_page(page(name))) for name in "ab")
+    tracemalloc.start()
+    shared = html_text.align(one, two)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
+    assert len(shared[2]) == 3001 and sum(p[1] is None for p in shared[2]) == 5
+
+
+def test_alignment_pairs_the_most_nodes():
+    pick = random.Random(3)
+
+    def tree(depth):
+        children = [tree(depth - 1) for _ in range(pick.randint(0, 4))] if depth else []
+        return [pick.choice("ab"), pick.choice(["", "x", "y", "z", None]), children]
+
+    def most(a, b):
+        if a[0] != b[0]:
+            return 0
+        table = [[0] * (len(b[2]) + 1) for _ in range(len(a[2]) + 1)]
+        for i, x in enumerate(a[2]):
+            for j, y in enumerate(b[2]):
+                table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + most(x, y))
+        return 1 + bool(a[1] and a[1] == b[1]) + table[-1][-1]
+
+    def size(wrapper):
+        return 1 + bool(wrapper[1]) + sum(map(size, wrapper[2]))
+
+    for _ in range(400):
+        a, b = ["", "", [tree(3) for _ in range(3)]], ["", "", [tree(3) for _ in range(4)]]
+        assert size(html_text.align(a, b)) == most(a, b)
+
+
 def test_no_article_text_is_lost(spark, tables_dir):
     pages = {r.page_id: r.html for r in spark.read.parquet(f"{tables_dir}/pages.parquet").collect()}
     for r in html_text.text_of_pages(spark, tables_dir).collect():
