@@ -47,14 +47,18 @@ ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 FURNITURE = frozenset(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template "
-    "textarea".split()
+    "aside button dialog footer head iframe menu nav noscript object script select style svg template textarea".split()
 )
+# Whole class names and ids; longer names such as content-sidebar-wrap often belong to what surrounds an article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted "
-    "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu "
+    "main-nav nav-menu newsletter-signup related-articles related-posts share-buttons site-footer site-header "
+    "site-navigation social-share".split()
 )
+COMMENT_NAMES = frozenset("comment comments comment-body".split())
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 
 
@@ -67,14 +71,15 @@ class Element:
 
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
-    if tag in FURNITURE or tag == "header" and not in_article or "hidden" in attributes:
+    # A form outside an article may be the whole page.
+    if tag in FURNITURE or tag == "header" and not in_article or tag == "form" and in_article:
         return True
-    if (attributes.get("role") or "").lower() in FURNITURE_ROLES:
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().replace("_", "-").split()
+    if tag == "article" and not COMMENT_NAMES.isdisjoint(names):
         return True
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().replace("-", " ").replace("_", " ")
-    return tag not in ("html", "body", "article", "main") and not FURNITURE_NAMES.isdisjoint(names.split()) or (
-        tag == "article" and not {"comment", "comments"}.isdisjoint(names.split())
-    )
+    if "hidden" in attributes or (attributes.get("role") or "").lower() in FURNITURE_ROLES:
+        return True
+    return tag not in ("html", "body", "article", "main") and not FURNITURE_NAMES.isdisjoint(names)
 
 
 class _Reader(HTMLParser):
@@ -93,6 +98,8 @@ class _Reader(HTMLParser):
         in_article = self.open[-1].in_article
         furniture = _is_furniture(tag, dict(attrs), in_article)
         element = Element(tag, furniture, in_article or tag in ("article", "main"))
+        if tag in ("article", "main") and not furniture:
+            self._show_around()
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -107,6 +114,14 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
 
+    def _show_around(self) -> None:
+        """What holds an article is no furniture, whatever its name, unless its tag says so."""
+        for element in reversed(self.open):
+            if element.tag not in FURNITURE:
+                element.furniture = False
+            if element.tag in ("article", "main"):
+                return
+
     def _close(self, tags: set[str], within: Iterable[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:

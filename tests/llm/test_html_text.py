@@ -27,6 +27,20 @@ def test_markup_and_furniture_go():
     assert html_text.main_text("just text, cut &am") == "just text, cut &am"
 
 
+def test_wrappers_around_the_text_are_no_furniture():
+    article = "<article><h1>A</h1><p>b</p></article>"
+    for start in (
+        "<div class='content-sidebar-wrap'>", "<div class='elementor-widget'>", "<div class=widget>", "<form>",
+        "<main><div id=sidebar>", "<header>", "<div role=banner><div class='nav menu'>",
+    ):
+        assert html_text.main_text(f"<body>{start}{article}") == "A\n\nb"
+    for start in ("<form>", "<div class='content-sidebar-wrap'>", "<div class='has-banner no-comments'>"):
+        assert html_text.main_text(f"<body>{start}<h1>A</h1><p>b</p>") == "A\n\nb"
+    assert html_text.main_text("<article class='post comments-open'>a<div class='x share_buttons'>b</div>") == "a"
+    assert html_text.main_text(f"<aside class=related><article>c</article></aside>{article}") == "A\n\nb"
+    assert html_text.main_text(f"{article}<div class=comments><article class=comment>c</article></div>") == "A\n\nb"
+
+
 def test_constant_texts_of_a_host_are_template(spark):
     # Made-up hosts: one with many pages that share a notice, one with too few pages to tell.
     rows = [(i, f"http://A.x/{i}", _page(f"<h1>Title {i}</h1><p>Text {i}</p>" * (1 + i % 3)), 1) for i in range(20)]
