@@ -1,9 +1,11 @@
 """Extract the main text of web pages with wrappers learned from pages of the same host.
 
 All pages of a host are aligned by simple tree matching into one wrapper: the
-elements that they share, with the texts that never change.  Such constant
-texts are the host's template, all other texts fill its slots.  What remains
-of a page outside menus, adverts and other furniture is its article.
+elements that they share, with the texts that never change.  Blocks of such
+constant texts are the host's template; in an article only whole paragraphs
+are, since headings, labels and parts of a sentence belong to what they stand
+with.  What remains of a page outside menus, adverts and other furniture is
+its article.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loginlens.llm.inputs import read_table, written
 
-# A text must stay the same over this many pages of a host to count as its template.
+# A text must stay the same over this many pages of a host, all with different texts, to count as its template.
 LEAST_PAGES = 8
 # Hosts whose wrappers a task holds before it passes them on.
 HELD_HOSTS = 2000
@@ -59,6 +62,8 @@ FURNITURE_NAMES = frozenset(
     "site-navigation social-share".split()
 )
 COMMENT_NAMES = frozenset("comment comments comment-body".split())
+# The blocks that can be a host's template inside an article.
+NOTICES = frozenset("address div p section".split())
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 
 
@@ -316,7 +321,10 @@ def _constant(wrapper: list) -> bool:
 
 
 def template_texts(page: Element, wrapper: list | None) -> set[int]:
-    """Elements of ``page`` that hold the constant texts of its host's wrapper, by identity."""
+    """Elements of ``page`` whose own text is its host's template, by identity.
+
+    A block goes as a whole, with its inline parts, or not at all.
+    """
     if wrapper is None:
         return set()
     found: set[int] = set()
@@ -329,7 +337,22 @@ def template_texts(page: Element, wrapper: list | None) -> set[int]:
         if known[1] and known[1] == node[1]:
             found.add(id(own[id(node)]))
         pairs += matching.pairs(node, known)
-    return found
+
+    template: set[int] = set()
+    blocks = [page]
+    while blocks:
+        block = blocks.pop()
+        holders, inline = [], [block]
+        while inline:
+            element = inline.pop()
+            if _own_text(element):
+                holders.append(id(element))
+            for part in _shown(element):
+                (blocks if part.tag in BLOCKS else inline).append(part)
+        notice = not block.in_article or block.tag in NOTICES and id(block) in found
+        if notice and found.issuperset(holders):
+            template.update(holders)
+    return template
 
 
 def main_text(html: str, wrapper: list | None = None) -> str:
@@ -339,7 +362,10 @@ def main_text(html: str, wrapper: list | None = None) -> str:
     neither exists, without furniture and the wrapper's constant texts.
     """
     page = read_page(html)
-    skipped = template_texts(page, wrapper)
+    return _text(page, template_texts(page, wrapper))
+
+
+def _text(page: Element, skipped: set[int]) -> str:
     articles = list(_articles(page)) or [page]
     blocks, line = [], []
 
@@ -378,51 +404,55 @@ def _articles(page: Element) -> Iterator[Element]:
             elements += _shown(element)[::-1]
 
 
-def _merged(rows: Iterable[tuple[str, int, list]]) -> Iterator[tuple[str, int, list]]:
-    """Wrappers with their page counts, one per host, from any number per host in any order."""
-    held: dict[str, tuple[int, list]] = {}
-    for host, pages, wrapper in rows:
+def _digest(page: Element) -> int:
+    return int.from_bytes(blake2b(_text(page, set()).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def _merged(rows: Iterable[tuple[str, set[int], list]]) -> Iterator[tuple[str, set[int], list]]:
+    """Wrappers, one per host, from any number per host in any order.
+
+    With each come digests of its pages' texts: all different ones, or ``LEAST_PAGES`` of them.
+    """
+    held: dict[str, tuple[set[int], list]] = {}
+    for host, texts, wrapper in rows:
         if host in held:
             before, known = held[host]
-            held[host] = (before + pages, align(known, wrapper))
+            held[host] = (before if len(before) >= LEAST_PAGES else before | texts, align(known, wrapper))
         else:
             if len(held) >= HELD_HOSTS:
                 yield from ((h, *w) for h, w in held.items())
                 held.clear()
-            held[host] = (pages, wrapper)
+            held[host] = (texts, wrapper)
     yield from ((h, *w) for h, w in held.items())
 
 
-def _batch(rows: Iterable[tuple[str, int, list]]) -> Iterator[pa.RecordBatch]:
-    for host, pages, wrapper in rows:
-        columns = [pa.array([host]), pa.array([pages], pa.int64()), pa.array([json.dumps(wrapper)])]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "pages", "wrapper"])
+def _batch(rows: Iterable[tuple[str, set[int], list]]) -> Iterator[pa.RecordBatch]:
+    for host, texts, wrapper in rows:
+        columns = [pa.array([host]), pa.array([list(texts)], pa.list_(pa.int64())), pa.array([json.dumps(wrapper)])]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "texts", "wrapper"])
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` whose pages share a constant text: its ``wrapper`` over all of its pages.
 
-    ``pages`` needs ``host`` and ``html``.  Each task first merges the pages it
-    reads, so a host gives at most a few rows per task to merge after the
-    shuffle, however many pages it has.
+    ``pages`` needs ``host`` and ``html``.  Copies of one page can't tell what
+    is constant, so a host needs ``LEAST_PAGES`` different texts.  Each task
+    first merges the pages it reads, so a host gives at most a few rows per
+    task to merge after the shuffle, however many pages it has.
     """
 
     def of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (host.as_py(), 1, wrapper_of(read_page(html.as_py())))
-            for batch in batches
-            for host, html in zip(batch[0], batch[1])
-        )
-        yield from _batch(_merged(rows))
+        pages = ((host.as_py(), read_page(html.as_py())) for batch in batches for host, html in zip(batch[0], batch[1]))
+        yield from _batch(_merged((host, {_digest(page)}, wrapper_of(page)) for host, page in pages))
 
     def of_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
         for host, parts in groupby(rows, itemgetter(0)):
-            for _, count, wrapper in _merged((host, n, json.loads(w)) for _, n, w in parts):
-                if count >= LEAST_PAGES and _constant(wrapper):
-                    yield from _batch([(host, count, wrapper)])
+            for _, texts, wrapper in _merged((host, set(t), json.loads(w)) for _, t, w in parts):
+                if len(texts) >= LEAST_PAGES and _constant(wrapper):
+                    yield from _batch([(host, texts, wrapper)])
 
-    schema = "host string, pages long, wrapper string"
+    schema = "host string, texts array<long>, wrapper string"
     parts = pages.where("host IS NOT NULL AND trim(html) != ''").select("host", "html").mapInArrow(of_pages, schema)
     return parts.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(of_hosts, schema)
 

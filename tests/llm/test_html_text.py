@@ -55,6 +55,18 @@ def test_constant_texts_of_a_host_are_template(spark):
     assert html_text.extract(pages.where("page_id > 99")).collect() == []
 
 
+def test_constant_parts_of_articles_stay(spark):
+    # Made-up hosts: one holds copies of one page, the other recipes with the same headings and labels.
+    rows = [(i, f"http://copies.x/{i}", _page("<h1>Title</h1><p>Text</p>")) for i in range(12)]
+    recipe = "<h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>salt<li>{0} eggs</ul><p><b>Note:</b> serves <i>{0}</i></p>"
+    rows += [(i, f"http://recipes.x/{i}", _page(recipe.format(i), "Read <a>our</a> terms")) for i in range(12, 24)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    for r in html_text.extract(pages).collect():
+        i = r.page_id
+        dish = f"Dish {i}\n\nIngredients\n\nsalt\n\n{i} eggs\n\nNote: serves {i}"
+        assert r.text == ("Title\n\nText\n\nRead our terms" if i < 12 else dish)
+
+
 def test_deeply_nested_pages_keep_their_text():
     for tag in ("div", "font"):
         page = f"<{tag}>a " * 5000 + "<article><p>one<p>two " + f"<{tag}>x " * 3000
