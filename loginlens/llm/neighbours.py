@@ -92,6 +92,9 @@ def _search(queries: pd.DataFrame, vectors: pd.DataFrame, nearest: int) -> pd.Da
         for table, probed in enumerate(probes):
             hit |= probed[i][filed[:, table]]
         candidates = np.flatnonzero(hit & (ids != query_id))
+        if len(candidates) < nearest:
+            # Too few to fill the ranks, so every vector of the block counts.
+            candidates = np.flatnonzero(ids != query_id)
         if len(candidates) > nearest:
             rough = rows[candidates] @ query
             slack = ROUNDING * np.linalg.norm(query) * lengths[candidates].max()

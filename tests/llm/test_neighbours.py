@@ -35,6 +35,14 @@ def test_recall_and_scores(spark, tables_dir):
     assert hits >= 0.9 * 20 * len(want)
 
 
+def test_few_vectors_are_all_found(spark):
+    rows = np.random.default_rng(5).normal(size=(18, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, table).orderBy("query_id", "rank").collect()
+    got = {q: [r.vec_id for r in found if r.query_id == q] for q in range(18)}
+    assert got == {q: [i for i, _ in near] for q, near in _exact(np.arange(18), rows, range(18)).items()}
+
+
 @pytest.fixture
 def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
