@@ -112,7 +112,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     chosen = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < TRAINING_URLS * (1 << 20) // sum(known.values())
     sample = ruled.where(chosen)
     # Host endings have a few thousand values at most; the join leaves it to Spark how to bring them over.
-    endings = sample.groupBy("ending").agg(((F.sum(blocked) + 1) / (F.count("*") + 2)).alias("ending_blocked"))
+    endings = ruled.groupBy("ending").agg(((F.sum(blocked) + 1) / (F.count("*") + 2)).alias("ending_blocked"))
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))
     assembler = VectorAssembler(inputCols=[*features, "ending_blocked"], outputCol="features")
 

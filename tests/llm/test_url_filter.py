@@ -45,3 +45,14 @@ def test_trees_learn_from_the_url_alone(spark):
     found = url_filter.judge(pages, rules).where("rule IS NULL")
     right = found.where("(page_id >= 600) = (verdict = 'block')").count()
     assert found.count() == 600 and right > 570
+
+
+def test_rare_host_endings_keep_their_share(spark, monkeypatch):
+    # Made-up urls: only the host ending tells good from bad, and few of the labelled ones are learned from.
+    monkeypatch.setattr(url_filter, "TRAINING_URLS", 60)
+    url = "concat('http://a.', IF(id % 2 = 0, 'g', 'b'), 100 + id % 60, IF(id < 600, '/in/', '/up/'), 10000 + id)"
+    pages = spark.range(660).selectExpr("id AS page_id", f"{url} AS url")
+    rules = tuple(url_filter.Rule("block" if i % 2 else "allow", f"{'gb'[i % 2]}{100 + i}", "/in/") for i in range(60))
+    found = url_filter.judge(pages, rules).where("rule IS NULL")
+    right = found.where("(page_id % 2 = 1) = (verdict = 'block')").count()
+    assert found.count() == right == 60
