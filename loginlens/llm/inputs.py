@@ -23,17 +23,18 @@ def vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Bro
         return spark.sparkContext.broadcast(f.read())
 
 
-def written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame, *parts: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and return a frame that reads it.
 
     Later steps then read the same rows again, also after executors were lost,
     and their plans start anew at the table.  The folder comes from
     ``spark.checkpoint.dir``; a session without one must name it before it
-    calls an operator that runs in several passes.
+    calls an operator that runs in several passes.  ``parts`` names columns
+    whose values get folders of their own, so a filter on them reads only these.
     """
     folder = checkpoint_dir(df)
     if folder is None:
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     path = f"{folder}/{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
