@@ -122,3 +122,47 @@ def asof_forward(
         .where(F.col("match_id").isNotNull() & (F.col("match_ts") <= F.col("_ts") + F.lit(tolerance)))
         .drop("_ts")
     )
+
+
+def next_after(
+    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, take: Sequence[str], span: int
+) -> DataFrame:
+    """Add to each left row the earliest right row of the same key that is strictly later, however late.
+
+    The columns ``take`` of that right row are added, NULL when there is none;
+    ``right_ts`` is its time.  Of right rows at one time the one with the
+    smallest ``take`` values, compared in order, wins.  Keys and times must
+    not be NULL; columns of ``take`` must not be columns of ``left``.
+
+    Both sources are united and read in one sorted pass from late to early, in
+    which each left row sees the last right row before it.  Keys are split into
+    slots of ``span`` time units, so no task holds all rows of a busy key.  A
+    slot also gets the first right row of the slots after it; these come from
+    one pre-aggregated row per key and slot.
+    """
+    found = F.struct(F.col(right_ts).alias("_at"), *[F.col(c) for c in take])
+    slot = F.floor(F.col("_ts") / F.lit(span))
+    r = right.select(F.col(key).alias("_key"), F.col(right_ts).alias("_ts"), found.alias("_found"))
+    row = F.struct(*[F.col(c) for c in left.columns])
+    l_ = left.select(F.col(key).alias("_key"), F.col(left_ts).alias("_ts"), row.alias("_row"))
+    both = l_.unionByName(r, allowMissingColumns=True).withColumn("_slot", slot)
+
+    slots = both.groupBy("_key", "_slot").agg(F.min("_found").alias("_first"), F.count("_row").alias("_asks"))
+    after = Window.partitionBy("_key").orderBy(F.col("_slot").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    borders = (
+        slots.withColumn("_found", F.last("_first", ignorenulls=True).over(after))
+        .where((F.col("_asks") > 0) & F.col("_found").isNotNull())
+        .select("_key", "_slot", F.col("_found._at").alias("_ts"), "_found")
+    )
+    # At one time left rows come first, as they only take later rows; the smallest right row comes last and wins.
+    backwards = (
+        Window.partitionBy("_key", "_slot")
+        .orderBy(F.col("_ts").desc(), F.col("_row").isNull(), F.col("_found").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        both.unionByName(borders, allowMissingColumns=True)
+        .withColumn("_next", F.last("_found", ignorenulls=True).over(backwards))
+        .where(F.col("_row").isNotNull())
+        .select("_row.*", *[F.col(f"_next.{c}").alias(c) for c in take])
+    )
