@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 
@@ -22,11 +24,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
     A frame read by several later steps (a day's event slice feeds five of
     them) would otherwise be recomputed, with its scan and payload parsing,
-    in every branch of the plan.  The checkpoint also cuts the lineage, so a
-    lost executor costs a re-read of the written files rather than a rerun of
-    the whole chain.  Without a checkpoint folder the frame is returned as it
-    is and Spark recomputes it per branch.
+    in every branch of the plan.  It is stored as Parquet, so each step reads
+    only its columns, and a lost executor costs a re-read of the written files
+    rather than a rerun of the whole chain.  Without a checkpoint folder the
+    frame is returned as it is and Spark recomputes it per branch.
     """
-    if checkpoint_dir(df) is None:
+    folder = checkpoint_dir(df)
+    if folder is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{folder}/{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

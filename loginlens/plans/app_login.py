@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loginlens.functions.payload import payload_field
-from loginlens.functions.text import in_texts, is_text
+from loginlens.functions.text import fill_missing, in_texts, is_text
 from loginlens.functions.times import event_ts
 from loginlens.plans.common import DEFAULT_CHECKPOINT, d
 from loginlens.plans.web_login_jobs import as_warehouse
 from loginlens.sources.tables import read_table
 from loginlens.sources.warehouse import Warehouse
 
+# The session table is built from the first day on.
+FIRST_SESSION_CHECKPOINT = dt.date(2026, 2, 28)
 APP = "mobile:app:"
 # Login page groups and the login method each one stands for (None: no method).
 PAGE_GROUP_METHODS = [
@@ -47,6 +49,10 @@ SUMMARY_DIMS = [
     "event_date", "first_login_method", "last_login_method", "login_success", "os", "country", "region",
     "xo_session", "app_version",
 ]
+SESSION_COLUMNS = [
+    "event_date", "sessn_id", "cust_id", "first_login_method", "last_login_method", "login_success", "os", "country",
+    "region", "app_version",
+]
 SUMMARY_COLUMNS = SUMMARY_DIMS + ["distinct_starts", "starts", "distinct_dones", "dones", "cust_count"]
 
 
@@ -92,6 +98,34 @@ def app_login_events(app_events: DataFrame, checkpoint: dt.date) -> DataFrame:
     return rows.select(*EVENT_COLUMNS).distinct()
 
 
+def app_sessions(events: DataFrame) -> DataFrame:
+    """One row per app session and day from its classified login events (see ``app_login_events``).
+
+    The first and the last login method come from the earliest and latest event
+    that has one, found as smallest and largest ``(time, key, method)`` in the
+    same aggregation as everything else; no event is sorted.  Other attributes
+    are the largest value of the session-day.
+    """
+    method = F.when(F.col("login_method_2") != "#", F.struct("evnt_ts", "evnt_key", "login_method_2"))
+
+    def method_of(event: Column) -> Column:
+        return fill_missing(event.getField("login_method_2"))
+
+    success = F.max(F.contains(F.lower("page_group"), F.lit("success")))
+    return (
+        events.groupBy("event_date", "sessn_id")
+        .agg(
+            method_of(F.min(method)).alias("first_login_method"),
+            method_of(F.max(method)).alias("last_login_method"),
+            F.when(success, F.lit("y")).otherwise(F.lit("n")).alias("login_success"),
+            F.max("geo_cntry").alias("country"),
+            *[F.max(c).alias(c) for c in ("cust_id", "os", "app_version")],
+        )
+        .withColumn("region", F.lit("#"))
+        .select(*SESSION_COLUMNS)
+    )
+
+
 def app_login_summary(app_sessions: DataFrame, checkpoint: dt.date) -> DataFrame:
     """Starts and successes, total and distinct, and distinct customers by nine session dimensions."""
     done = is_text("login_success", "y")
@@ -169,12 +203,26 @@ def app_login_daily(
     return result
 
 
+def app_sessions_daily(
+    spark: SparkSession,
+    tables_dir: str,
+    checkpoint=FIRST_SESSION_CHECKPOINT,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
+    """Replace the days after the checkpoint in the app session table; return their rows."""
+    wh = as_warehouse(spark, warehouse, "app-sessions")
+    after = d(checkpoint)
+    sessions = app_sessions(app_login_events(read_table(spark, tables_dir, "app_events"), after))
+    wh.replace_days(sessions, "app_sessions", "event_date", since=after + dt.timedelta(days=1))
+    return wh.read("app_sessions").where(F.col("event_date") > F.lit(after)).select(*SESSION_COLUMNS)
+
+
 # -- reference statements ----------------------------------------------------------
 # DuckDB statements of the same results over the raw tables (default checkpoint
 # 2026-03-25), written from the rules of each step; the tests compare.
 
 
-def _app_events_sql() -> str:
+def _app_events_sql(after: str = "2026-03-25") -> str:
     from loginlens.plans.common import sql_field
 
     groups = ", ".join(f"'{(APP + g).lower()}'" for g, _ in PAGE_GROUP_METHODS)
@@ -192,7 +240,7 @@ SELECT DISTINCT sessn_start_dt AS event_date, sessn_id, evnt_key, page_name,
   {sql_field('goal')} AS goal, CASE {method} END AS login_method, CASE {goal_method} ELSE '#' END AS login_method_2,
   page_group, geo_cntry, cust_id, '#' AS region, {sql_field('mapv')} AS app_version
 FROM app_events
-WHERE sessn_start_dt > DATE '2026-03-25' AND {page} IN ({groups})
+WHERE sessn_start_dt > DATE '{after}' AND {page} IN ({groups})
 """
 
 
@@ -207,3 +255,11 @@ FROM app_sessions WHERE event_date > DATE '2026-03-25'
 GROUP BY ALL
 """
 APP_LOGIN_DAILY_SQL = APP_LOGIN_SUMMARY_SQL
+APP_SESSIONS_DAILY_SQL = f"""
+SELECT event_date, sessn_id, max(cust_id) AS cust_id,
+  coalesce(first(login_method_2 ORDER BY evnt_ts, evnt_key) FILTER (login_method_2 <> '#'), '#') AS first_login_method,
+  coalesce(last(login_method_2 ORDER BY evnt_ts, evnt_key) FILTER (login_method_2 <> '#'), '#') AS last_login_method,
+  CASE WHEN bool_or(contains(lower(page_group), 'success')) THEN 'y' ELSE 'n' END AS login_success,
+  max(os) AS os, max(geo_cntry) AS country, '#' AS region, max(app_version) AS app_version
+FROM ({_app_events_sql("2026-02-28")}) GROUP BY event_date, sessn_id
+"""

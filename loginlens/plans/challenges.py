@@ -217,12 +217,11 @@ def challenge_funnel_incremental(
     lo = day_offset(checkpoint, -LOOKBACK_DAYS)
     new = challenge_events(read_table(spark, tables_dir, "auth_events"), checkpoint)
     wh.replace_days(new, "challenge_events", "evnt_dt", since=day_offset(lo, 1))
-    wh.analyze("challenge_events", ["geo_cntry"])
-    stored = wh.read("challenge_events").where(F.col("evnt_dt") > F.lit(lo)).select(*EVENT_COLUMNS)
+    days = wh.stored_days("challenge_events", "evnt_dt", day_offset(lo, 1))
+    stored = wh.analyzed("challenge_events", ["geo_cntry"], "evnt_dt", days).select(*EVENT_COLUMNS)
     funnel = challenge_funnel(
         stored, read_table(spark, tables_dir, "countries"), read_table(spark, tables_dir, "session_lists")
     )
-    days = wh.stored_days("challenge_events", "evnt_dt", day_offset(lo, 1))
     wh.replace_days(funnel, "challenge_funnel", "evnt_dt", days, since=day_offset(lo, 1))
     if days:
         wh.set_control_date(CHALLENGE_CONTROL, max(days))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loginlens.functions.text import is_text, norm
 from loginlens.functions.times import day_offset
-from loginlens.operators.flags import step_flags
+from loginlens.operators.flags import flag, step_flags
 from loginlens.operators.ranking import first_per_key
 from loginlens.plans.checkout import status_events, token_status_incremental
 from loginlens.plans.common import DEFAULT_REPORT_DATE, FAMILY_LOGIN_UI, d
@@ -52,15 +52,20 @@ PAGE_FLAGS = {
     "hybrid_pwd_success": "hybrid_pwd_page_success_y_n",
     "hybrid_pwd_change": "hybrid_pwd_page_change_y_n",
 }
+# Which public credential (email or phone) was typed at each step, and the last one typed.
+CREDENTIAL_COLUMNS = [
+    "hybrid_email_submit_pub_cred", "hybrid_pwd_render_pub_cred", "hybrid_pwd_submit_pub_cred",
+    "regular_email_submit_pub_cred", "regular_pwd_render_pub_cred", "regular_pwd_submit_pub_cred", "last_pub_cred",
+]
 START_COLUMNS = [
-    "evnt_dt", "context_id", "user_session_guid", "pxp_test_group", "is_cookied", "official_conversion_y_n",
-    "starts", "prepare_rvw_y_n", "dones", "exper_name", "subsequent_y_n", "country",
+    "evnt_dt", "context_id", "user_session_guid", "pxp_test_group", "is_cookied", "prepare_rvw_y_n",
+    *CREDENTIAL_COLUMNS, "exper_name", "subsequent_y_n", "country",
 ]
 REPORT_COLUMNS = [
     "evnt_dt", "context_id", "user_session_guid", "pxp_test_group", "is_cookied", "buyer_ip_country", "browser_type",
     "device_type", "official_conversion_y_n", "starts", "prepare_rvw_y_n", "dones", "login_status",
-    *PAGE_FLAGS, "sts_success", "phone_login", "signup", "login_flag", "login_error", "exper_name",
-    "subsequent_y_n", "country",
+    *PAGE_FLAGS, "sts_success", "phone_login", "signup", "login_flag", *CREDENTIAL_COLUMNS, "login_error",
+    "exper_name", "subsequent_y_n", "country",
 ]
 
 
@@ -105,7 +110,7 @@ def token_day_status(auth_events: DataFrame, first_day: dt.date, last_day: dt.da
 def signup_tokens(token_logins: DataFrame, day: dt.date, signup_feed: str = SIGNUP_FEED) -> DataFrame:
     """Tokens created on ``day`` whose last feed marks a sign-up, once each."""
     return (
-        token_logins.where((F.col("ec_cre_dt") == F.lit(day)) & (F.col("last_feed_name_evnt") == signup_feed))
+        token_logins.where((F.col("ec_cre_dt") == F.lit(day)) & is_text("last_feed_name_evnt", signup_feed))
         .select(F.col("ec_token_id").alias("context_id"))
         .distinct()
     )
@@ -129,61 +134,61 @@ def customer_tokens(auth_events: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def hybrid_experiment_tokens(
+def token_conversions(token_logins: DataFrame, checkout_facts: DataFrame, day: dt.date) -> DataFrame:
+    """Checkout starts, completions and the official-conversion mark of the tokens created on ``day``."""
+    created = F.col("ec_cre_dt") == F.lit(day)
+    token = F.col("ec_token_id").alias("context_id")
+    done = token_logins.where(created).groupBy(token).agg(F.max("official_conversion_y_n").alias("official_conversion_y_n"), F.max("dones").alias("dones"))
+    started = checkout_facts.where(created).groupBy(token).agg(F.max("starts").alias("starts"))
+    return started.join(done, "context_id", "full")
+
+
+def experiment_tokens(
     starts: DataFrame,
     page_flags: DataFrame,
     day_status: DataFrame,
     signups: DataFrame,
     customers: DataFrame,
+    conversions: DataFrame,
     report_date: dt.date,
 ) -> DataFrame:
     """One row per experiment start of day R-1 with its page funnel and outcome flags."""
     day = day_offset(report_date, -1)
-    a = starts.where(F.col("evnt_dt") == F.lit(day))
-    e = page_flags.where(F.col("evnt_dt") == F.lit(day))
-    b = day_status.where(F.col("evnt_dt") == F.lit(day))
-    c = signups.withColumn("_signup", F.lit(1))
-    dd = customers.withColumn("_customer", F.lit(1))
-    j = a.join(e, TOKEN_KEY, "left").join(b, TOKEN_KEY, "left").join(c, "context_id", "left").join(dd, "context_id", "left")
-
-    def one_if(cond: Column) -> Column:
-        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-    return j.select(
-        *START_COLUMNS[:5],
-        "buyer_ip_country",
-        "browser_type",
-        "device_type",
-        *START_COLUMNS[5:9],
-        "login_status",
-        *[one_if(F.col(step) == 1).alias(name) for name, step in PAGE_FLAGS.items()],
-        one_if(F.col("auth_req_status") == STS_SUCCESS_STATUS).alias("sts_success"),
-        one_if(F.col("bizeventname") == PHONE_LOGIN_EVENT).alias("phone_login"),
-        one_if(F.col("_signup").isNotNull()).alias("signup"),
-        F.when(F.col("_customer").isNotNull(), F.lit("Loginable")).otherwise(F.lit("Non-Loginable")).alias("login_flag"),
-        "login_error",
-        "exper_name",
-        F.when(F.col("exper_name") == UNCOOKIED_EXPERIENCE, F.lit("N")).otherwise(F.col("subsequent_y_n")).alias(
-            "subsequent_y_n"
-        ),
-        "country",
+    joined = (
+        starts.where(F.col("evnt_dt") == F.lit(day))
+        .dropDuplicates(TOKEN_KEY)
+        .join(page_flags, TOKEN_KEY, "left")
+        .join(day_status, TOKEN_KEY, "left")
+        .join(signups.withColumn("_signup", F.lit(1)), "context_id", "left")
+        .join(customers.withColumn("_customer", F.lit(1)), "context_id", "left")
+        .join(conversions, "context_id", "left")
     )
+    outcomes = {
+        **{name: flag(F.col(step) == 1) for name, step in PAGE_FLAGS.items()},
+        "sts_success": flag(is_text("auth_req_status", STS_SUCCESS_STATUS)),
+        "phone_login": flag(is_text("bizeventname", PHONE_LOGIN_EVENT)),
+        "signup": flag(F.col("_signup").isNotNull()),
+        "login_flag": F.when(F.col("_customer").isNotNull(), F.lit("Loginable")).otherwise(F.lit("Non-Loginable")),
+        "subsequent_y_n": F.when(is_text("exper_name", UNCOOKIED_EXPERIENCE), F.lit("N")).otherwise(
+            F.col("subsequent_y_n")
+        ),
+    }
+    return joined.withColumns(outcomes).select(*REPORT_COLUMNS)
 
 
-def hybrid_report(
-    spark: SparkSession, tables_dir: str, starts: DataFrame, report_date=DEFAULT_REPORT_DATE
-) -> DataFrame:
-    """The report for ``report_date`` over the raw tables, given the experiment start rows."""
+def hybrid_experiment_tokens(spark: SparkSession, tables_dir: str, report_date=DEFAULT_REPORT_DATE) -> DataFrame:
+    """Each checkout token that entered the hybrid login experiment the day before the report date."""
     day = day_offset(d(report_date), -1)
-    auth = read_table(spark, tables_dir, "auth_events")
-    return hybrid_experiment_tokens(
-        starts,
+    auth, logins = read_table(spark, tables_dir, "auth_events"), read_table(spark, tables_dir, "token_logins")
+    return experiment_tokens(
+        read_table(spark, tables_dir, "experiment_starts").select(*START_COLUMNS),
         token_page_flags(auth, day, day),
         token_day_status(auth, day, day),
-        signup_tokens(read_table(spark, tables_dir, "token_logins"), day),
+        signup_tokens(logins, day),
         customer_tokens(auth, day),
+        token_conversions(logins, read_table(spark, tables_dir, "checkout_facts"), day),
         d(report_date),
-    ).select(*REPORT_COLUMNS)
+    )
 
 
 # -- daily comparison of the test groups -----------------------------------------------------
@@ -199,7 +204,7 @@ def experiment_groups(starts: DataFrame, statuses: DataFrame, token_logins: Data
     repeated rows change nothing and no count exceeds the starts.
     """
     status = statuses.groupBy("evnt_dt", "context_id").agg(
-        F.max((F.col("auth_req_status") == STS_SUCCESS_STATUS).cast("int")).alias("sts_success"),
+        F.max(is_text("auth_req_status", STS_SUCCESS_STATUS).cast("int")).alias("sts_success"),
         F.max(is_text("bizeventname", PHONE_LOGIN_EVENT).cast("int")).alias("phone_login"),
     )
     token = F.col("ec_token_id").alias("context_id")

@@ -68,8 +68,8 @@ def optin_source_daily(
     wh = as_warehouse(spark, warehouse, "optin")
     days = day_range(day_offset(d(run_date), -4), day_offset(d(run_date), -2))
     wh.replace_days(optin_source_events(read_table(spark, tables_dir, "auth_events"), run_date), "optin_events", "evnt_dt", days)
-    wh.analyze("optin_events", STATS_COLUMNS)
-    return wh.read("optin_events").where(F.col("evnt_dt").isin(days)).select(*COLUMNS)
+    loaded = [day for day in wh.stored_days("optin_events", "evnt_dt") if day in days]
+    return wh.analyzed("optin_events", STATS_COLUMNS, "evnt_dt", loaded).select(*COLUMNS)
 
 
 # -- reference statement -------------------------------------------------------------

@@ -129,8 +129,10 @@ def approx_distinct_sessions_daily(spark: SparkSession, tables_dir: str) -> Data
 def column_profile_query(spark: SparkSession, tables_dir: str, store_statistics: bool = True) -> DataFrame:
     """Profile chosen event columns; also store them as catalog column statistics."""
     if store_statistics:
-        Warehouse(spark, tables_dir).analyze("auth_events.parquet", PROFILE_COLUMNS)
-    return column_profile(read_table(spark, tables_dir, "auth_events"), PROFILE_COLUMNS)
+        events = Warehouse(spark, tables_dir).analyzed("auth_events.parquet", PROFILE_COLUMNS)
+    else:
+        events = read_table(spark, tables_dir, "auth_events")
+    return column_profile(events, PROFILE_COLUMNS)
 
 
 

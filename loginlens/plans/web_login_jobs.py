@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,19 +29,22 @@ from loginlens.plans.web_login import (
     dropoff_top_k,
     funnel_by_channel,
     funnel_by_region,
-    funnel_summary,
     history_rows,
     report_day,
     stage_counts,
     stitch_summary,
     stitch_transitive,
+    submit_error_reasons,
+    success_trend,
 )
 from loginlens.sources.tables import read_table
-from loginlens.sources.warehouse import Warehouse, default_warehouse
+from loginlens.sources.warehouse import Warehouse, WorkTables, default_warehouse
 
 SUMMARY_TABLE = "login_funnel_summary"
 HISTORY_TABLE = "login_summary_history"
 DASHBOARD_TABLE = "login_dashboard"
+LAST_SUBMIT_TABLE = "login_last_submit"
+MERGED_TABLE = "login_merged_flags"
 BACKFILL_JOB = "login_summary_backfill"
 # Columns the backfill reports: the dimensions and the six headline funnel counts.
 BACKFILL_COLUMNS = SUMMARY_DIMS + [
@@ -54,6 +56,13 @@ def _pipe(spark: SparkSession, tables_dir: str, run_date) -> WebLogin:
     return WebLogin.for_run_date(spark, tables_dir, run_date)
 
 
+def _one_step(spark: SparkSession, tables_dir: str, run_date) -> WebLogin:
+    """The tables of a query that reads the event slice once, so writing it first would only cost time."""
+    pipe = _pipe(spark, tables_dir, run_date)
+    pipe.slice = pipe.events
+    return pipe
+
+
 def as_warehouse(spark: SparkSession, warehouse: Warehouse | str | None, name: str) -> Warehouse:
     if isinstance(warehouse, Warehouse):
         return warehouse
@@ -75,27 +84,27 @@ def login_token_sessions_query(spark: SparkSession, tables_dir: str, run_date=DE
 
 def login_first_event_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """First login-page event of each session."""
-    return _pipe(spark, tables_dir, run_date).first_events.select(*EVENT_COLUMNS)
+    return _one_step(spark, tables_dir, run_date).first_events.select(*EVENT_COLUMNS)
 
 
 def login_last_event_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Last login-page event of each session with five ``'0'`` placeholders."""
-    return _pipe(spark, tables_dir, run_date).last_events.select(*EVENT_COLUMNS, *FUNNEL_PLACEHOLDERS)
+    return _one_step(spark, tables_dir, run_date).last_events.select(*EVENT_COLUMNS, *FUNNEL_PLACEHOLDERS)
 
 
 def login_session_flags_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Per-session attributes, step flags and stages before confirmation."""
-    return _pipe(spark, tables_dir, run_date).flags
+    return _one_step(spark, tables_dir, run_date).flags
 
 
 def login_last_submit_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Each session's latest credential submit or status event."""
-    return _pipe(spark, tables_dir, run_date).last_submit.select(*EVENT_COLUMNS)
+    return _one_step(spark, tables_dir, run_date).last_submit.select(*EVENT_COLUMNS)
 
 
 def login_confirm_success_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Submitted sessions marked successful when the token service confirmed them."""
-    return _pipe(spark, tables_dir, run_date).confirmed.select("user_session_guid", "login_submit", "login_success_sts")
+    return _one_step(spark, tables_dir, run_date).confirmed.select("user_session_guid", "login_submit", "login_success_sts")
 
 
 def login_last_event_flags_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -139,6 +148,12 @@ def login_dropoff_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_R
     )
 
 
+def login_submit_error_reasons(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Drop-off reason of every session with the error of its last credential submit taking precedence."""
+    pipe = _pipe(spark, tables_dir, run_date)
+    return submit_error_reasons(pipe.sessions, pipe.last_submit)
+
+
 def login_funnel_summary_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Funnel sums of non-phantom sessions by 20 dimensions."""
     return _pipe(spark, tables_dir, run_date).summary
@@ -151,7 +166,7 @@ def login_dashboard_query(spark: SparkSession, tables_dir: str, run_date=DEFAULT
 
 def login_funnel_daily_channel(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Sessions that called, saw, submitted and passed login, per day and channel."""
-    return funnel_by_channel(_pipe(spark, tables_dir, run_date).flags)
+    return funnel_by_channel(_one_step(spark, tables_dir, run_date).flags)
 
 
 def login_funnel_by_region(spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -184,23 +199,24 @@ def login_stitch_transitive_query(spark: SparkSession, tables_dir: str, run_date
 
 
 def load_report_days(pipe: WebLogin, wh: Warehouse, days: list[dt.date]) -> None:
-    """Build the funnel for ``days`` and replace those days in the three report tables.
+    """Build the funnel for ``days`` and replace those days in the job's tables.
 
-    The event slice is written once to the checkpoint folder (``WebLogin.slice``)
-    and the session table is persisted, since three steps read it; the session
-    table is released at the end.
+    The event slice and the session tables that several steps read are work
+    tables of this run.  Stored are each session's last submit event, the flags
+    merged per real session, the funnel summary, its history and the dashboard.
     """
-    sessions = pipe.sessions.persist(StorageLevel.MEMORY_AND_DISK)
-    pipe.sessions = sessions
-    try:
-        assert_unique(sessions, KEY, "login session table")
-        wh.replace_days(funnel_summary(sessions), SUMMARY_TABLE, "evnt_dt", days)
+    with WorkTables(wh, f"login-{days[0]}-{days[-1]}") as work:
+        pipe.slice = work.write(pipe.events, "events")
+        pipe.marked = work.write(pipe.marked, "marked_sessions")
+        pipe.sessions = work.write(pipe.sessions, "sessions")
+        assert_unique(pipe.sessions, KEY, "login session table")
+        wh.replace_days(pipe.last_submit, LAST_SUBMIT_TABLE, "evnt_dt", days)
+        wh.replace_days(pipe.merged, MERGED_TABLE, "evnt_dt", days)
+        wh.replace_days(pipe.summary, SUMMARY_TABLE, "evnt_dt", days)
         summary = _stored_days(wh, SUMMARY_TABLE, days)
         wh.replace_days(history_rows(summary), HISTORY_TABLE, "evnt_dt", days)
         history = _stored_days(wh, HISTORY_TABLE, days)
         wh.replace_days(dashboard(history), DASHBOARD_TABLE, "evnt_dt", days)
-    finally:
-        sessions.unpersist()
 
 
 def _stored_days(wh: Warehouse, table: str, days: list[dt.date]) -> DataFrame:
@@ -215,8 +231,8 @@ def login_dashboard_daily(
 ) -> DataFrame:
     """Daily web login load for report day D-2.
 
-    Replaces the day in the funnel summary, the summary history and the
-    dashboard tables and returns the day's funnel summary rows.
+    Replaces the day in the five tables of ``load_report_days`` and returns the
+    day's funnel summary rows.
     """
     wh = as_warehouse(spark, warehouse, "login")
     day = report_day(run_date)
@@ -274,3 +290,8 @@ def login_summary_history(
     pipe = WebLogin(spark, tables_dir, day, day)
     wh.replace_days(pipe.history, HISTORY_TABLE, "evnt_dt", [day])
     return _stored_days(wh, HISTORY_TABLE, [day]).select(*HISTORY_COLUMNS)
+
+
+def login_success_trend(spark: SparkSession, tables_dir: str, warehouse: Warehouse | str | None = None) -> DataFrame:
+    """Success rate per day and channel against the seven days before, over the whole summary history."""
+    return success_trend(login_dashboard_backfill(spark, tables_dir, warehouse=warehouse))

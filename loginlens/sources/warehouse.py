@@ -12,6 +12,10 @@ load twice leaves the same table.  Progress (the control date, finished days)
 is recorded only after the data is written, so a stopped job is simply run
 again.
 
+A table that is rewritten as a whole is stored in versions instead: readers
+change over when the new version is complete (``publish``).  Tables that a job
+needs only while it runs are ``WorkTables``.
+
 The warehouse root defaults to a folder under the session's
 ``spark.checkpoint.dir``: the shared folder the cluster names for durable
 intermediate data.
@@ -21,13 +25,17 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loginlens.sources.clustered import default_buckets, read_clustered, write_clustered
+
+VERSION_SCHEMA = "number long, folder string, clustered_by array<string>, buckets int"
+
 
 def default_warehouse(spark: SparkSession, name: str | None = None) -> "Warehouse":
     """A fresh warehouse under the session's ``spark.checkpoint.dir``."""
@@ -63,11 +71,40 @@ class Warehouse:
                 return None
             raise
 
-    # -- writing -------------------------------------------------------------
+    # -- whole tables in versions ----------------------------------------------
+
+    def publish(self, df: DataFrame, table: str, clustered_by: Sequence[str] = ()) -> None:
+        """Replace a whole table in one step.
+
+        The rows go to a new folder; a single small file then names it as the
+        current version.  A load that fails before leaves the old version in
+        use, and ``df`` may read the table that it replaces.  Old versions stay
+        on disk for readers that began with them; their owner removes them.
+
+        ``clustered_by`` stores the table in sorted buckets of these columns.
+        """
+        folder, buckets = f"{table}/{uuid.uuid4().hex}", 0
+        if clustered_by:
+            buckets = default_buckets(self.spark)
+            write_clustered(df.repartition(buckets, *clustered_by), self.path(folder), clustered_by, buckets)
+        else:
+            df.write.parquet(self.path(folder))
+        versions = self.read(f"_versions/{table}")
+        number = 0 if versions is None else versions.agg(F.max("number")).first()[0] + 1
+        row = self.spark.createDataFrame([(number, folder, list(clustered_by), buckets)], VERSION_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.path(f"_versions/{table}"))
+
+    def published(self, table: str) -> DataFrame | None:
+        """The current version of a table, or ``None`` when none was published."""
+        versions = self.read(f"_versions/{table}")
+        if versions is None:
+            return None
+        current = versions.orderBy(F.col("number").desc()).first()
+        if current.clustered_by:
+            return read_clustered(self.spark, self.path(current.folder), current.clustered_by, current.buckets)
+        return self.spark.read.parquet(self.path(current.folder))
 
-    def write(self, df: DataFrame, table: str) -> None:
-        """Replace a whole unpartitioned table."""
-        df.write.mode("overwrite").parquet(self.path(table))
+    # -- day tables --------------------------------------------------------------
 
     def stored_days(self, table: str, day_col: str, since: dt.date | None = None) -> list[dt.date]:
         """Days present in a partitioned table (optionally from ``since`` on)."""
@@ -162,21 +199,66 @@ class Warehouse:
 
     # -- statistics ---------------------------------------------------------------
 
-    def analyze(self, table: str, columns: Iterable[str], name: str | None = None) -> str:
-        """Register the table in the session catalog and compute column statistics.
+    def analyzed(self, table: str, columns: Iterable[str], day_col: str | None = None, days: Iterable[dt.date] = ()) -> DataFrame:
+        """Read a table through the catalog after computing statistics of ``columns``.
 
-        The statistics feed the cost-based optimizer when later queries read the
-        table through the catalog.  Returns the catalog name.
+        With ``day_col`` only the partitions of ``days`` are registered, so a
+        load analyses, and then reads, just the days that it wrote.  The
+        optimizer plans with the statistics where ``spark.sql.cbo.enabled`` is
+        set.
         """
         # One catalog name per warehouse folder, so two warehouses never share an entry.
         suffix = uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex[:10]
-        cat_name = name or f"lw_{table.replace('/', '_').replace('.', '_')}_{suffix}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {cat_name}")
-        self.spark.catalog.createTable(cat_name, path=self.path(table), source="parquet")
-        cols = list(columns)
-        try:
-            self.spark.sql(f"MSCK REPAIR TABLE {cat_name}")
-        except AnalysisException:
-            pass
-        self.spark.sql(f"ANALYZE TABLE {cat_name} COMPUTE STATISTICS FOR COLUMNS {', '.join(cols)}")
-        return cat_name
+        name = f"analyzed_{table.replace('/', '_').replace('.', '_')}_{suffix}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if day_col is None:
+            self.spark.catalog.createTable(name, path=self.path(table), source="parquet")
+        else:
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.read(table).schema)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY (`{day_col}`) LOCATION '{self.path(table)}'"
+            )
+            parts = " ".join(
+                f"PARTITION (`{day_col}` = DATE'{_iso(day)}') LOCATION '{self.path(table)}/{day_col}={_iso(day)}'"
+                for day in days
+            )
+            if parts:
+                self.spark.sql(f"ALTER TABLE {name} ADD {parts}")
+        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")
+        return self.spark.table(name)
+
+
+class WorkTables:
+    """Tables that one run of a job needs until its results are stored.
+
+    ::
+
+        with WorkTables(warehouse, "login-2026-03-28") as work:
+            events = work.write(events, "events")
+
+    They are Parquet, so later steps read only the columns they use and a lost
+    executor costs a read, not a computation.  At the end, also of a failed
+    run, the tables written in this run are removed.  Should a run be killed,
+    its repeat under the same job name writes the same tables anew and removes
+    them.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str):
+        self.warehouse, self.job = warehouse, job
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.warehouse.path(f"_work-{self.job}-{name}")
+        self.written.append(path)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> "WorkTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        spark = self.warehouse.spark
+        for path in self.written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = []

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 RAW_TABLES = [
     "auth_events", "app_events", "app_sessions", "checkout_facts", "token_logins", "token_errors",
     "banner_tokens", "auto_confirm_tokens", "phone_confirmations", "session_lists", "merchants", "countries",
+    "experiment_starts",
 ]
 
 

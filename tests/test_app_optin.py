@@ -68,3 +68,10 @@ def test_approx_customers_within_tolerance(spark, request, which):
 def test_optin_events(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     assert_same(o.optin_source_daily(spark, d, warehouse=str(tmp_path / "wh")), duck(d), o.OPTIN_SOURCE_DAILY_SQL)
+
+
+@pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
+def test_app_sessions_twice(spark, request, which, tmp_path):
+    d = request.getfixturevalue(which)
+    a.app_sessions_daily(spark, d, warehouse=str(tmp_path))
+    assert_same(a.app_sessions_daily(spark, d, warehouse=str(tmp_path)), duck(d), a.APP_SESSIONS_DAILY_SQL)
