@@ -30,6 +30,9 @@ class ByteBpe:
     # \S and \s leave out the control characters that the two regular expression engines class differently.
     BREAK = re.compile(r"[^\s\x1c-\x1f\x85](?=[ \n\t\r])")
 
+    # White space as the pattern's \s knows it.
+    LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{65536,}")
+
     def __init__(self, file: bytes, leaf_chars: int = LEAF_CHARS):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
         self.leaf_chars = leaf_chars
@@ -39,18 +42,32 @@ class ByteBpe:
             self.token_bytes[rank] = token
         self.digits = [str(i) for i in range(len(self.token_bytes))]
 
+    def _tokens(self, text: str) -> list[int]:
+        """Encode a text in one go.
+
+        Very long white space would exhaust the pattern's stack.  The pattern
+        takes it as one match, but for its last character if a text follows.
+        """
+        ids, at = [], 0
+        for run in self.LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[at : run.start()])
+            ids += self.encoding._encode_single_piece(text[run.start() : end])
+            at = end
+        return ids + self.encoding.encode_ordinary(text[at:]) if at else self.encoding.encode_ordinary(text)
+
     def encode(self, text: str) -> list[int]:
         return self._encode(text, 0, len(text))
 
     def _encode(self, text: str, start: int, end: int) -> list[int]:
         if end - start <= self.leaf_chars:
-            return self.encoding.encode_ordinary(text[start:end])
+            return self._tokens(text[start:end])
         cut = (start + end) // 2
         left, right = self._encode(text, start, cut), self._encode(text, cut, end)
         low, high = self._window(text, start, cut, end)
         self._drop(left, len(text[low:cut].encode()), from_end=True)
         self._drop(right, len(text[cut:high].encode()), from_end=False)
-        left += self.encoding.encode_ordinary(text[low:high])
+        left += self._tokens(text[low:high])
         left += right
         return left
 

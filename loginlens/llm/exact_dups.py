@@ -118,14 +118,21 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Of equal texts the row with the largest ``doc_id`` stays, null ids last;
     of rows equal in both, any one.
     """
-    digests = written(docs.select(text_digest(docs["text"]).alias("digest")))
-    again = may_repeat(repeat_filter(digests))
     row = F.struct(*[docs[c] for c in docs.columns])
-    rows = docs.select(row.alias("row"), text_digest(docs["text"]).alias("digest"))
-    rows = rows.withColumn("again", again("digest"))
-    order = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-(1 << 63)))
-    first = rows.where("again").groupBy("digest").agg(F.max_by("row", order).alias("row"))
-    return rows.where("NOT again").select("row.*").union(first.select("row.*"))
+    order = F.coalesce(docs["doc_id"].cast("long"), F.lit(-(1 << 63)))
+    # Written with its digest and a number, so each text is hashed once and rows are chosen without their texts.
+    rows = written(
+        docs.select(
+            row.alias("row"),
+            text_digest(docs["text"]).alias("digest"),
+            F.struct(order.alias("doc_id"), F.monotonically_increasing_id().alias("at")).alias("order"),
+        )
+    )
+    suspects = rows.where(may_repeat(repeat_filter(rows.select("digest")))("digest")).select("digest", "order")
+    groups = suspects.groupBy("digest").agg(F.max("order").alias("stays"), F.count("*").alias("size"))
+    groups = written(groups.where("size > 1").drop("size"))
+    gone = suspects.join(groups, "digest").where("order.at != stays.at").select(F.col("order.at").alias("gone"))
+    return rows.join(written(gone), F.col("order.at") == F.col("gone"), "left_anti").select("row.*")
 
 
 def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

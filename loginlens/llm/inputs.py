@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from sys import getsizeof
 from uuid import uuid4
 
 from pyspark import Broadcast
@@ -11,7 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from loginlens.operators.reuse import checkpoint_dir
 from loginlens.sources.tables import read_table
 
-__all__ = ["read_table", "vocabulary", "written"]
+__all__ = ["Remembered", "read_table", "vocabulary", "written"]
+
+
+class Remembered(dict):
+    """A dictionary that forgets everything once its texts and values take more than ``most`` bytes."""
+
+    def __init__(self, most: int):
+        super().__init__()
+        self.most, self.size = most, 0
+
+    def remember(self, word: str, value) -> None:
+        size = getsizeof(word) + getsizeof(value) + 100
+        if size > self.most // 1000:
+            return
+        if self.size + size > self.most:
+            self.clear()
+            self.size = 0
+        self[word] = value
+        self.size += size
 
 
 def vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:

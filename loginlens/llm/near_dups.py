@@ -36,7 +36,9 @@ PLACES = BANDS * BAND_PLACES
 LEAST_EQUAL_PLACES = 47
 PARITY_LONGS = 32
 MORE_ANCHORS = 8
+# Texts that are signed together: their sketches take 16 KB each.
 CHUNK_CHARS = 1 << 20
+CHUNK_TEXTS = 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -184,7 +186,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = 0
         while at < len(texts):
             end, size = at, 0
-            while end < len(texts) and size < CHUNK_CHARS:
+            while end < min(len(texts), at + CHUNK_TEXTS) and size < CHUNK_CHARS:
                 size += len(texts[end])
                 end += 1
             found = shingles(texts[at:end])

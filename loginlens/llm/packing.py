@@ -18,19 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from loginlens.llm.inputs import read_table, vocabulary
+from loginlens.llm.inputs import Remembered, read_table, vocabulary
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Bins kept open in one task. A bin is two numbers, so this bounds a task's memory to a few hundred KB.
 OPEN_BINS = 4096
-# Words remembered per Python worker: some 200 MB at most.
-REMEMBERED_WORDS = 1 << 20
+# Memory for remembered words in a Python worker.
+REMEMBERED_BYTES = 64 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordIds(dict):
+class WordIds(Remembered):
     """Token ids of words between white space, as little-endian 32-bit numbers.
 
     The vocabulary never joins text across white space, so a text's ids are
@@ -43,7 +43,7 @@ class WordIds(dict):
     SEPARATORS = regex.compile("[\x1c-\x1f]")
 
     def __init__(self, file: bytes):
-        super().__init__()
+        super().__init__(REMEMBERED_BYTES)
         self.tokenizer = Tokenizer.from_str(file.decode())
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
@@ -62,9 +62,8 @@ class WordIds(dict):
             ]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = b"".join(i.to_bytes(4, "little") for i in ids)
+        found = b"".join(i.to_bytes(4, "little") for i in ids)
+        self.remember(word, found)
         return found
 
     def of_text(self, text: str) -> bytes:

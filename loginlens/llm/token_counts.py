@@ -17,13 +17,13 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from loginlens.llm.inputs import read_table, vocabulary
+from loginlens.llm.inputs import Remembered, read_table, vocabulary
 
 SPACE = "▁"
 # What a character without a piece scores below the least likely piece; it counts one token per byte.
 UNKNOWN_PENALTY = 10.0
-# Words remembered per Python worker: some 100 MB at most.
-REMEMBERED_WORDS = 1 << 20
+# Memory for remembered words in a Python worker.
+REMEMBERED_BYTES = 64 << 20
 
 
 def pieces_of(model: bytes) -> list[tuple[str, float]]:
@@ -38,11 +38,11 @@ def pieces_of(model: bytes) -> list[tuple[str, float]]:
     return [(piece, -log(rank)) for rank, piece in enumerate(texts, 1) if piece != processor.id_to_piece(0)]
 
 
-class UnigramCounter(dict):
+class UnigramCounter(Remembered):
     """Number of tokens of a word, by word; a word keeps the space before it."""
 
     def __init__(self, pieces: list[tuple[str, float]]):
-        super().__init__()
+        super().__init__(REMEMBERED_BYTES)
         self.matches = ahocorasick.Automaton()
         for piece, score in pieces:
             self.matches.add_word(piece, (len(piece), score))
@@ -71,9 +71,7 @@ class UnigramCounter(dict):
                 if best is None or total > best:
                     best, count = total, counts[end] + len(word[end].encode())
             scores[end + 1], counts[end + 1] = best, count
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = counts[size]
+        self.remember(word, counts[size])
         return counts[size]
 
     def count(self, text: str) -> int:

@@ -109,8 +109,9 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         return rows.select("page_id", "host", "path", "rule", F.lit(next(iter(known), "allow")).alias("verdict"))
 
     blocked = (F.col("ruled") == "block").cast("double")
-    chosen = F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < TRAINING_URLS * (1 << 20) // sum(known.values())
-    sample = ruled.where(chosen)
+    # Rows are drawn one by one, so a repeated url can't be all of the sample or none; each verdict gets its share.
+    wanted = {v: max(TRAINING_URLS * n / sum(known.values()), TRAINING_URLS / 20) for v, n in known.items()}
+    sample = ruled.sampleBy("ruled", {v: min(1.0, wanted[v] / n) for v, n in known.items()}, seed=1)
     # Host endings have a few thousand values at most; the join leaves it to Spark how to bring them over.
     endings = ruled.groupBy("ending").agg(((F.sum(blocked) + 1) / (F.count("*") + 2)).alias("ending_blocked"))
     features = lexical_features(F.col("url"), F.col("host"), F.col("path"))

@@ -29,6 +29,15 @@ def test_tree_equals_plain_encoder(rank_file):
             assert bpe.decode(ids) == text.encode()
 
 
+def test_very_long_white_space(rank_file):
+    bpe = byte_bpe.ByteBpe(rank_file)
+    for text in ("a" + " " * 70000 + "b", "a" + "\n " * 40000 + "\u3000b\x1f c", "x" + "\t" * 65536 + "y" + " " * 65540):
+        assert bpe.encode(text) == bpe._tokens(text) == bpe.encoding.encode_ordinary(text)
+    # The plain encoder's pattern fails on a run of this length.
+    text = "a" + " " * 1_200_000 + "b"
+    assert bpe.decode(bpe.encode(text)) == text.encode()
+
+
 def test_odd_documents_round_trip(odd_docs, rank_file):
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     plain = byte_bpe.ByteBpe(rank_file).encoding

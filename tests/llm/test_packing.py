@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from sys import getsizeof
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from loginlens.llm import packing
+from loginlens.llm.inputs import Remembered
 
 
 def _own_ids(texts):
@@ -84,3 +86,12 @@ def test_bins_match_a_plain_best_fit():
             if not open_bins[got]:
                 del open_bins[got]
             assert len(open_bins) <= most
+
+
+def test_remembered_words_stay_within_their_memory():
+    # Made-up words: many, and some very long ones.
+    words = Remembered(1 << 20)
+    for i in range(30_000):
+        words.remember(f"汉字{i}" * (1 + i % 50 * 40), bytes(8))
+        assert words.size <= words.most
+    assert 0 < len(words) < 30_000 and words.size == sum(getsizeof(k) + getsizeof(v) + 100 for k, v in words.items())

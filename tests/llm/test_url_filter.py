@@ -56,3 +56,12 @@ def test_rare_host_endings_keep_their_share(spark, monkeypatch):
     found = url_filter.judge(pages, rules).where("rule IS NULL")
     right = found.where("(page_id % 2 = 1) = (verdict = 'block')").count()
     assert found.count() == right == 60
+
+
+def test_two_urls_in_many_rows(spark):
+    # Made-up pages: whichever rows are drawn for learning, both verdicts are among them.
+    for n in range(3):
+        url = f"IF(id % 3000 = 0, 'http://a.example.net/en/{n}', 'http://b.net/{n}')"
+        pages = spark.range(60_000).selectExpr("id AS page_id", f"{url} AS url")
+        found = {(r.rule, r.verdict): r["count"] for r in url_filter.judge(pages).groupBy("rule", "verdict").count().collect()}
+        assert found == {("net/", "block"): 59_980, ("example.net/en/", "allow"): 20}
