@@ -343,14 +343,24 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
     The row with the smallest ``doc_id`` stays, null ids last.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key(docs["text"]).alias("node"))
-    repeated = rows.groupBy("node").count().where("count > 1").select("node", F.col("node").alias("root"))
+    order = F.coalesce(docs["doc_id"].cast("long"), F.lit((1 << 63) - 1)).alias("order")
+    # Rows are chosen by id and hash; their texts stay where they are.
+    same = ["order", "node"]
+    ids = written(docs.select(order, text_key(docs["text"]).alias("node")).groupBy(*same).agg(F.count("*").alias("rows")))
+    repeated = ids.groupBy("node").agg(F.sum("rows").alias("rows")).where("rows > 1").select("node", F.col("node").alias("root"))
     groups = similar_groups(docs)
-    groups = groups.union(repeated.join(groups, "node", "left_anti"))
-    rows = rows.join(groups, "node", "left")
-    order = F.coalesce(F.col("row.doc_id").cast("long"), F.lit((1 << 63) - 1))
-    first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min_by("row", order).alias("row"))
-    return rows.where("root IS NULL").select("row.*").union(first.select("row.*"))
+    grouped = ids.join(written(groups.union(repeated.join(groups, "node", "left_anti"))), "node")
+    stays = written(grouped.groupBy("root").agg(F.min(F.struct(*same, "rows")).alias("stays"))).select("stays.*")
+    twice = stays.where("rows > 1")
+    gone = written(grouped.select(*same).join(stays.where("rows = 1"), same, "left_anti"))
+
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    rows = docs.select(row, order, text_key(docs["text"]).alias("node"))
+    kept = rows.join(gone, same, "left_anti").select("row.*")
+    if twice.isEmpty():
+        return kept
+    one_each = rows.join(twice, same, "left_semi").groupBy(*same).agg(F.first("row").alias("row"))
+    return kept.union(one_each.select("row.*"))
 
 
 def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
