@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 1
 # Bins kept open in one task. A bin is two numbers, so this bounds a task's memory to a few hundred KB.
 OPEN_BINS = 4096
 # Memory for remembered words in a Python worker.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 192 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 

@@ -23,7 +23,7 @@ SPACE = "▁"
 # What a character without a piece scores below the least likely piece; it counts one token per byte.
 UNKNOWN_PENALTY = 10.0
 # Memory for remembered words in a Python worker.
-REMEMBERED_BYTES = 64 << 20
+REMEMBERED_BYTES = 192 << 20
 
 
 def pieces_of(model: bytes) -> list[tuple[str, float]]:
