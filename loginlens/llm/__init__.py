@@ -2,7 +2,8 @@
 
 Each module holds one operator and the query that applies it to a folder of
 tables: language identification, exact and near deduplication, URL filtering,
-HTML extraction, tokenisation, token counts, chat formatting, sequence packing
-and nearest-neighbour search.  Nothing else in the library imports this
+HTML extraction, tokenisation, token counts, chat formatting, sequence packing,
+nearest-neighbour search, spelling variants, filter audits and line
+deduplication.  Nothing else in the library imports this
 package.
 """
