@@ -16,21 +16,30 @@ __all__ = ["Remembered", "read_table", "vocabulary", "written"]
 
 
 class Remembered(dict):
-    """A dictionary that forgets everything once its texts and values take more than ``most`` bytes."""
+    """Values by word, of which those not used for long are forgotten; all take at most ``most`` bytes.
+
+    Once the words used lately fill half of the memory, they become the older
+    half and the former older half goes.  An older word that is used again
+    counts as new.  Subclasses find values in ``find``.
+    """
 
     def __init__(self, most: int):
         super().__init__()
-        self.most, self.size = most, 0
+        self.half, self.size, self.older = most // 2, 0, {}
 
-    def remember(self, word: str, value) -> None:
+    def __missing__(self, word: str):
+        value = self.older.get(word)
+        if value is None:
+            value = self.find(word)
         size = getsizeof(word) + getsizeof(value) + 100
-        if size > self.most // 1000:
-            return
-        if self.size + size > self.most:
-            self.clear()
-            self.size = 0
-        self[word] = value
-        self.size += size
+        if size <= self.half // 1000:
+            if self.size + size > self.half:
+                self.older = dict(self)
+                self.clear()
+                self.size = 0
+            self[word] = value
+            self.size += size
+        return value
 
 
 def vocabulary(spark: SparkSession, name: str, folder: str | None = None) -> Broadcast:

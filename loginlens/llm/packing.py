@@ -25,7 +25,7 @@ END_OF_DOCUMENT = 1
 # Bins kept open in one task. A bin is two numbers, so this bounds a task's memory to a few hundred KB.
 OPEN_BINS = 4096
 # Memory for remembered words in a Python worker.
-REMEMBERED_BYTES = 192 << 20
+REMEMBERED_BYTES = 112 << 20
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -52,7 +52,7 @@ class WordIds(Remembered):
         hidden = [b for b in range(256) if b not in shown]
         self.stand_in = {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
 
-    def __missing__(self, word: str) -> bytes:
+    def find(self, word: str) -> bytes:
         if max(word) < "ɐ":
             stand_in = self.stand_in
             ids = [
@@ -62,9 +62,7 @@ class WordIds(Remembered):
             ]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        found = b"".join(i.to_bytes(4, "little") for i in ids)
-        self.remember(word, found)
-        return found
+        return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def of_text(self, text: str) -> bytes:
         if self.SEPARATORS.search(text):

@@ -23,7 +23,7 @@ SPACE = "▁"
 # What a character without a piece scores below the least likely piece; it counts one token per byte.
 UNKNOWN_PENALTY = 10.0
 # Memory for remembered words in a Python worker.
-REMEMBERED_BYTES = 192 << 20
+REMEMBERED_BYTES = 112 << 20
 
 
 def pieces_of(model: bytes) -> list[tuple[str, float]]:
@@ -51,7 +51,7 @@ class UnigramCounter(Remembered):
         # Where no piece holds a line break, lines are independent of each other.
         self.by_line = not any("\n" in piece for piece, _ in pieces)
 
-    def __missing__(self, word: str) -> int:
+    def find(self, word: str) -> int:
         size = len(word)
         scores, counts = [0.0] + [None] * size, [0] * (size + 1)
         singles = set()
@@ -71,7 +71,6 @@ class UnigramCounter(Remembered):
                 if best is None or total > best:
                     best, count = total, counts[end] + len(word[end].encode())
             scores[end + 1], counts[end + 1] = best, count
-        self.remember(word, counts[size])
         return counts[size]
 
     def count(self, text: str) -> int:

@@ -89,9 +89,15 @@ def test_bins_match_a_plain_best_fit():
 
 
 def test_remembered_words_stay_within_their_memory():
-    # Made-up words: many, and some very long ones.
-    words = Remembered(1 << 20)
+    class Doubled(Remembered):
+        def find(self, word):
+            return (word * 2).encode()
+
+    # Made-up words: many, some very long ones, and one that keeps coming back.
+    words = Doubled(1 << 20)
     for i in range(30_000):
-        words.remember(f"汉字{i}" * (1 + i % 50 * 40), bytes(8))
-        assert words.size <= words.most
-    assert 0 < len(words) < 30_000 and words.size == sum(getsizeof(k) + getsizeof(v) + 100 for k, v in words.items())
+        word = f"汉字{i}" * (1 + i % 50 * 40)
+        assert words[word] == (word * 2).encode() and words["often"] == b"oftenoften"
+        assert words.size <= words.half
+        assert "often" in words
+    assert sum(getsizeof(k) + getsizeof(v) for part in (words, words.older) for k, v in part.items()) <= 1 << 20
