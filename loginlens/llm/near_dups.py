@@ -286,7 +286,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     pairs = members.where("key != first").selectExpr("first AS a", "key AS b", "first AS root_a", "key AS root_b")
     groups = connected(_verified(pairs.distinct(), texts))
-    members = written(members.drop("first").join(signed, "key"))
+    members = members.drop("first")
     share = MORE_ANCHORS
     while True:
         rooted = members.drop("root").join(groups.toDF("key", "root"), "key", "left")
@@ -296,8 +296,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         largest = members.agg(F.max("size")).first()[0]
         if largest is None:
             return groups
+        # Sketches are wide, so only texts whose bucket still holds several groups get theirs.
+        sketched = written(members.join(signed, "key"))
         chance = F.pmod(F.xxhash64("key", "bucket"), F.lit(1 << 20)) / float(1 << 20)
-        joined = connected(_verified(_pairs(members.where(chance * F.col("size") < share), members), texts))
+        joined = connected(_verified(_pairs(sketched.where(chance * F.col("size") < share), sketched), texts))
         if not joined.isEmpty():
             moved = _followed(groups.toDF("a", "b"), joined.toDF("a", "b")).toDF("node", "root")
             groups = written(moved.union(joined.join(groups, "node", "left_anti")))
