@@ -250,5 +250,55 @@ def hybrid_experiment_report(
     return stored.select(*GROUP_COLUMNS, "starts", *GROUP_COUNTS)
 
 
+# -- effect of the treatment -------------------------------------------------------------------
+
+TEST_GROUPS = ["control", "treatment"]
+# Standard errors on either side of an estimate that a 95% confidence interval spans.
+Z_95 = 1.96
+
+
+def experiment_effect(groups: DataFrame) -> DataFrame:
+    """Per experiment and goal, how far the treatment group's rate lies from the control group's.
+
+    ``groups`` are rows of ``experiment_groups``; their days and subsequent
+    flags are added up, and other test groups don't count.  The interval is
+    that of a difference of two independent shares.  A group without starts
+    has no rate, and then there is no effect either.
+    """
+    totals = groups.where(F.col("pxp_test_group").isin(TEST_GROUPS)).groupBy("exper_name").agg(
+        *[
+            F.coalesce(F.sum(F.when(F.col("pxp_test_group") == group, F.col(c))), F.lit(0)).alias(f"{group}_{c}")
+            for group in TEST_GROUPS
+            for c in ["starts", *GROUP_COUNTS]
+        ]
+    )
+
+    def rate(group: str, goal: str) -> Column:
+        starts = F.col(f"{group}_starts")
+        return F.when(starts > 0, F.col(f"{group}_{goal}") / starts).alias(f"{group}_rate")
+
+    goals = [F.struct(F.lit(g).alias("metric"), *[rate(group, g) for group in TEST_GROUPS]) for g in GROUP_COUNTS]
+    starts = [f"{group}_starts" for group in TEST_GROUPS]
+    variances = [F.col(f"{g}_rate") * (1 - F.col(f"{g}_rate")) / F.nullif(f"{g}_starts", F.lit(0)) for g in TEST_GROUPS]
+    effect, margin = F.col("treatment_rate") - F.col("control_rate"), Z_95 * F.sqrt(variances[0] + variances[1])
+    return totals.select("exper_name", *starts, F.inline(F.array(*goals))).select(
+        "exper_name",
+        "metric",
+        *starts,
+        "control_rate",
+        "treatment_rate",
+        effect.alias("effect"),
+        (effect - margin).alias("low"),
+        (effect + margin).alias("high"),
+    )
+
+
+def hybrid_experiment_effect(
+    spark: SparkSession, tables_dir: str, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Effect of each hybrid login experiment on its five goals, over all days of the loaded report."""
+    return experiment_effect(hybrid_experiment_report(spark, tables_dir, warehouse))
+
+
 def _lookups(spark: SparkSession, tables_dir: str, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return token_status_incremental(spark, tables_dir, warehouse=wh), read_table(spark, tables_dir, "token_logins")

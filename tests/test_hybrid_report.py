@@ -41,6 +41,24 @@ def test_a_repeated_load_changes_nothing(spark, odd_dir, tmp_path):
     assert first[1] and rows_of_spark(hybrid.hybrid_experiment_report(spark, odd_dir, warehouse=str(tmp_path))) == first
 
 
+def test_effect_compares_the_groups_over_all_days(spark):
+    # Made-up report rows: day, experiment, group, subsequent flag, starts and the five goals.
+    rows = [
+        (DAY, "a", "control", "Y", 60, 30, 0, 60, 1, 2), (NEXT, "a", "control", None, 40, 20, 0, 40, 1, 2),
+        (DAY, "a", "treatment", "N", 50, 30, 0, 50, 5, 1), (DAY, "a", "other", "N", 9, 9, 9, 9, 9, 9),
+        (DAY, None, "treatment", "N", 4, 1, 0, 4, 2, 2), (DAY, "b", None, "N", 7, 7, 7, 7, 7, 7),
+    ]
+    names = [*hybrid.GROUP_COLUMNS, "starts", *hybrid.GROUP_COUNTS]
+    kinds = ["date", *["string"] * 3, *["long"] * 6]
+    groups = spark.createDataFrame(rows, ", ".join(map(" ".join, zip(names, kinds))))
+    found = {(r.exper_name, r.metric): tuple(r)[2:] for r in hybrid.experiment_effect(groups).collect()}
+    assert set(found) == {(name, goal) for name in ("a", None) for goal in hybrid.GROUP_COUNTS}
+    margin = 1.96 * (0.5 * 0.5 / 100 + 0.6 * 0.4 / 50) ** 0.5
+    assert found["a", "reviewed"] == pytest.approx((100, 50, 0.5, 0.6, 0.1, 0.1 - margin, 0.1 + margin))
+    assert found["a", "phone_login"] == (100, 50, 1, 1, 0, 0, 0)
+    assert found[None, "reviewed"] == (0, 4, None, 0.25, None, None, None)
+
+
 OUTCOMES_SQL = """
 WITH day AS (SELECT * FROM auth_events WHERE evnt_dt = DATE '2026-03-27'),
 latest AS (
