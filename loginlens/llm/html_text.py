@@ -64,6 +64,10 @@ FURNITURE_NAMES = frozenset(
 COMMENT_NAMES = frozenset("comment comments comment-body".split())
 # The blocks that can be a host's template inside an article.
 NOTICES = frozenset("address div p section".split())
+# Names that an article also gives to parts of its own text, such as a restaurant's menu.
+ARTICLE_NAMES = frozenset("disclaimer menu notice notices".split())
+# Blocks of fewer words are labels and captions, no running text.
+RUNNING_WORDS = 10
 FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog navigation search".split())
 
 
@@ -84,7 +88,8 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
         return True
     if "hidden" in attributes or (attributes.get("role") or "").lower() in FURNITURE_ROLES:
         return True
-    return tag not in ("html", "body", "article", "main") and not FURNITURE_NAMES.isdisjoint(names)
+    marks = FURNITURE_NAMES.intersection(names)
+    return tag not in ("html", "body", "article", "main") and bool(marks - ARTICLE_NAMES if in_article else marks)
 
 
 class _Reader(HTMLParser):
@@ -358,15 +363,17 @@ def template_texts(page: Element, wrapper: list | None) -> set[int]:
 def main_text(html: str, wrapper: list | None = None) -> str:
     """Blocks of the article, white space folded, with an empty line between them.
 
-    The article is what ``article`` or ``main`` holds, or the whole body where
-    neither exists, without furniture and the wrapper's constant texts.
+    The article is what ``article`` or ``main`` holds, with a title that stands
+    before it.  It is the whole body where neither exists or where more running
+    text lies outside, as around a teaser.  Furniture and the wrapper's
+    constant texts go.
     """
     page = read_page(html)
     return _text(page, template_texts(page, wrapper))
 
 
 def _text(page: Element, skipped: set[int]) -> str:
-    articles = list(_articles(page)) or [page]
+    articles = _articles(page)
     blocks, line = [], []
 
     def end_block() -> None:
@@ -394,14 +401,41 @@ def _text(page: Element, skipped: set[int]) -> str:
     return "\n\n".join(blocks)
 
 
-def _articles(page: Element) -> Iterator[Element]:
+def _articles(page: Element) -> list[Element]:
+    """The elements that hold the article, in page order."""
+    articles, title, outside = [], None, 0
     elements = [page]
     while elements:
         element = elements.pop()
         if element.tag in ("article", "main"):
-            yield element
-        else:
-            elements += _shown(element)[::-1]
+            articles.append(element)
+            continue
+        if element.tag == "h1" and not articles:
+            title = element
+        elif element.tag in BLOCKS:
+            outside += _running_words(element)
+        elements += _shown(element)[::-1]
+    within = [element for article in articles for element in _all_shown(article)]
+    if not articles or outside > sum(len(_own_text(element).split()) for element in within):
+        return [page]
+    # A title that was never closed holds the article itself.
+    if title is None or any(e.tag == "h1" for e in within) or any(e is articles[0] for e in _all_shown(title)):
+        return articles
+    return [title, *articles]
+
+
+def _all_shown(element: Element) -> Iterator[Element]:
+    """An element and all that it holds, in any order."""
+    elements = [element]
+    while elements:
+        element = elements.pop()
+        yield element
+        elements += _shown(element)
+
+
+def _running_words(element: Element) -> int:
+    words = len(_own_text(element).split())
+    return words if words >= RUNNING_WORDS else 0
 
 
 def _digest(page: Element) -> int:

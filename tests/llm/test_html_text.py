@@ -41,6 +41,18 @@ def test_wrappers_around_the_text_are_no_furniture():
     assert html_text.main_text(f"{article}<div class=comments><article class=comment>c</article></div>") == "A\n\nb"
 
 
+def test_text_around_an_article_element_stays():
+    # Made-up pages: the text in a div beside a teaser, a title before the article, and a restaurant's menu.
+    text = "The river rose again last night and the lower streets were closed until noon."
+    teaser = "<article><h2>More</h2><p>Read on</p></article>"
+    assert html_text.main_text(f"<nav>x</nav><div>{text}</div>{teaser}") == f"{text}\n\nMore\n\nRead on"
+    assert html_text.main_text(f"<p>Home</p><h1>Flood</h1><article><p>{text}</article>") == f"Flood\n\n{text}"
+    assert html_text.main_text(f"<h1>Daily News</h1><article><h1>Flood</h1><p>{text}</article>") == f"Flood\n\n{text}"
+    assert html_text.main_text("<article>We serve<div class='menu'>Soup</div><nav>Top</nav></article>") == "We serve\n\nSoup"
+    assert html_text.main_text(f"<h1>Flood<article><p>{text}</article>") == text
+    assert html_text.main_text("<div class=menu>Home</div><article>a</article>") == "a"
+
+
 def test_constant_texts_of_a_host_are_template(spark):
     # Made-up hosts: one with many pages that share a notice, one with too few pages to tell.
     rows = [(i, f"http://A.x/{i}", _page(f"<h1>Title {i}</h1><p>Text {i}</p>" * (1 + i % 3)), 1) for i in range(20)]
