@@ -42,9 +42,14 @@ def utc_day(ts: str, dtype: T.DataType) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
+def is_late(auth_events: DataFrame) -> Column:
+    """Whether a row landed after its day's scheduled load (day + 2)."""
+    return utc_day("ingest_ts", auth_events.schema["ingest_ts"].dataType) >= F.date_add(F.col("evnt_dt"), LOAD_DELAY_DAYS)
+
+
 def late_event_days(auth_events: DataFrame) -> DataFrame:
     """Rows per event day and family that landed after that day's scheduled load (day + 2)."""
-    late = utc_day("ingest_ts", auth_events.schema["ingest_ts"].dataType) >= F.date_add(F.col("evnt_dt"), LOAD_DELAY_DAYS)
+    late = is_late(auth_events)
     return auth_events.groupBy("evnt_dt", "biz_evnt_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
         F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_rows"),

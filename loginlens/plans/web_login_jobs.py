@@ -240,7 +240,7 @@ def login_dashboard_daily(
     return _stored_days(wh, SUMMARY_TABLE, [day]).select(*SUMMARY_COLUMNS)
 
 
-def _contiguous_batches(days: list[dt.date], size: int) -> list[list[dt.date]]:
+def contiguous_batches(days: list[dt.date], size: int) -> list[list[dt.date]]:
     batches: list[list[dt.date]] = []
     for day in sorted(days):
         last = batches[-1] if batches else None
@@ -269,7 +269,7 @@ def login_dashboard_backfill(
     wh = as_warehouse(spark, warehouse, "login-backfill")
     days = day_range(d(first_day), d(last_day))
     done = wh.done_days(BACKFILL_JOB)
-    for batch in _contiguous_batches([x for x in days if x not in done], batch_days):
+    for batch in contiguous_batches([x for x in days if x not in done], batch_days):
         load_report_days(WebLogin(spark, tables_dir, batch[0], batch[-1]), wh, batch)
         wh.mark_done(BACKFILL_JOB, batch)
     stored = wh.read(HISTORY_TABLE)
