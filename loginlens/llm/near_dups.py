@@ -37,7 +37,7 @@ LEAST_EQUAL_PLACES = 47
 PARITY_LONGS = 32
 MORE_ANCHORS = 8
 # Texts that are signed together: their sketches take 16 KB each.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 CHUNK_TEXTS = 1024
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
