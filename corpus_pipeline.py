@@ -15,23 +15,36 @@ from loginlens.operators.reuse import checkpoint_dir
 from loginlens.sources.tables import read_table
 
 
+# Rows that Spark hands to a Python worker at once. Its default of 10,000 long texts fills much memory on both sides.
+TEXTS_PER_BATCH = 1000
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Set the session's batch size for Python workers, which Spark reads when a stage's rows are written."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is known; null texts and texts without letters go."""
+    _use_small_batches(spark)
     return language.drop_unidentified(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for the case of A-Z."""
+    _use_small_batches(spark)
     return exact_dups.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar texts."""
+    _use_small_batches(spark)
     return near_dups.drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every piece of every document in the packed sequences."""
+    _use_small_batches(spark)
     return packing.pack(packing.token_pieces(docs))
 
 
