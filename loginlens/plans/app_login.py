@@ -147,16 +147,19 @@ def approx_login_customers(app_sessions: DataFrame, rsd: float = 0.005) -> DataF
 
     HyperLogLog++ sketches are merged map-side, so the estimate costs a fixed
     amount of memory per group however many customers there are; ``rsd =
-    0.005`` keeps small groups within a few percent.
+    0.005`` keeps small groups within a few percent.  Sessions are counted in
+    an aggregation of their own: beside an exact distinct count Spark would
+    keep one sketch per session.
     """
-    return (
-        app_sessions.where(is_text("login_success", "y"))
-        .groupBy("event_date", "os")
-        .agg(
-            F.approx_count_distinct("cust_id", rsd).cast("double").alias("customers_approx"),
-            F.count_distinct("sessn_id").cast("bigint").alias("sessions_exact"),
-        )
+    done = app_sessions.where(is_text("login_success", "y"))
+    customers = done.groupBy("event_date", "os").agg(
+        F.approx_count_distinct("cust_id", rsd).cast("double").alias("customers_approx")
+    )
+    sessions = done.groupBy(F.col("event_date").alias("_date"), F.col("os").alias("_os")).agg(
+        F.count_distinct("sessn_id").cast("bigint").alias("sessions_exact")
     )
+    same_group = F.col("event_date").eqNullSafe(F.col("_date")) & F.col("os").eqNullSafe(F.col("_os"))
+    return customers.join(sessions, same_group).select("event_date", "os", "customers_approx", "sessions_exact")
 
 
 def app_login_events_query(spark: SparkSession, tables_dir: str, checkpoint=DEFAULT_CHECKPOINT) -> DataFrame:

@@ -64,6 +64,18 @@ def test_approx_customers_within_tolerance(spark, request, which):
         assert abs(got[key]["customers_approx"] - customers) <= 0.05 * customers
 
 
+def test_approx_customers_keep_one_sketch_per_group(spark):
+    day = "2026-03-01"
+    rows = [(day, "iOS", f"s{i}", f"c{i % 4}", "y") for i in range(12)] + [(day, None, "t", None, "Y")] * 2
+    rows += [(None, None, "u", "c1", "y"), (day, "iOS", "failed", "c9", "n")]
+    sessions = spark.createDataFrame(rows, "event_date string, os string, sessn_id string, cust_id string, login_success string")
+    out = a.approx_login_customers(sessions)
+    assert {tuple(r) for r in out.collect()} == {(day, "iOS", 4.0, 12), (day, None, 0.0, 1), (None, None, 1.0, 1)}
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("sessn_id" in line for line in sketches)
+
+
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
 def test_optin_events(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
