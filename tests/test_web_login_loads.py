@@ -59,6 +59,23 @@ def test_daily_fails_on_repeated_session(spark, tables_dir, tmp_path):
         w.load_report_days(pipe, Warehouse(spark, str(tmp_path / "wh")), [dt.date(2026, 3, 28)])
 
 
+def test_load_builds_the_session_flags_once(spark, tables_dir, tmp_path, monkeypatch):
+    from loginlens.plans.web_login import WebLogin
+    from loginlens.sources.warehouse import WorkTables
+
+    scans, write = {}, WorkTables.write
+
+    def counted(self, df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        scans[name] = sum("FileScan" in line and "biz_evnt_key#" in line for line in plan.splitlines())
+        return write(self, df, name)
+
+    monkeypatch.setattr(WorkTables, "write", counted)
+    day = dt.date(2026, 3, 28)
+    w.load_report_days(WebLogin(spark, tables_dir, day), Warehouse(spark, str(tmp_path / "wh")), [day])
+    assert scans == {"events": 1, "confirmed_sessions": 1, "marked_sessions": 0, "sessions": 0}
+
+
 def test_summary_columns_are_the_history_columns_plus_hybrid():
     assert set(HISTORY_COLUMNS) <= set(SUMMARY_COLUMNS)
     assert len(HISTORY_COLUMNS) == 45
