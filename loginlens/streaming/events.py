@@ -91,7 +91,9 @@ def _dedup_sink(
     Output lives under ``evnt_dt=D/batch_id=N``: a replayed batch overwrites
     only its own folders (dynamic partition overwrite), and since a copy of an
     event carries the event's own day, the check against earlier batches lists
-    and reads only the folders of the days present in the batch.
+    and reads only the folders of the days present in the batch.  New rows are
+    gathered by day before the write: otherwise each shuffle task would add a
+    small file to every day, and later batches would open them all.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -102,6 +104,7 @@ def _dedup_sink(
             new = rows if stored is None else rows.join(stored.select(*keys), keys, "left_anti")
             (
                 new.withColumn("batch_id", F.lit(batch_id))
+                .hint("rebalance", F.col("evnt_dt"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("evnt_dt", "batch_id")
